@@ -123,6 +123,12 @@ def pad_text(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return df
 
 
+def cast_and_pad(df: DataFrame, spec) -> DataFrame:
+    """Cast to the declared column types and pad fixed-width text (no checks)."""
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name in df.columns]
+    return pad_text(df.select(*cols), spec.pad_to)
+
+
 def conform(df: DataFrame, spec) -> DataFrame:
     """Cast to the declared column types, check lengths, then pad fixed-width text.
 
