@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import epoch_seconds_to_timestamp, rating_instant, utc_date
 from reelhouse.functions.parsing import literal_record
+from reelhouse.operators.graph import component_sizes
 from reelhouse.operators.joins import join_dimension
+from reelhouse.operators.similarity import cosine_similarity
 from reelhouse.plans import staging
 from reelhouse.plans.inputs import StagedInputs
 
@@ -417,3 +419,15 @@ def epoch_to_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = StagedInputs(spark, source_dir).ratings_raw
     return raw.select("userId", "movieId", "timestamp", epoch_seconds_to_timestamp("timestamp").alias("rated_at"))
 
+
+
+def movie_similarity_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cosine similarity of movie pairs over their common raters (20 or more)."""
+    kept = StagedInputs(spark, source_dir).kept
+    return cosine_similarity(kept.select("user_id", "movie_id", "rating"), min_co_raters=20)
+
+
+def user_movie_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected groups of users and movies linked by valid ratings, with sizes."""
+    kept = StagedInputs(spark, source_dir).kept
+    return component_sizes(kept.select("user_id", "movie_id"))
