@@ -138,14 +138,14 @@ def inflation_report(movies: DataFrame, cpi: DataFrame) -> DataFrame:
     )
     funded = movies.filter(F.col("budget") > 0).withColumn("_month", F.trunc("release_date", "month"))
     joined = funded.join(F.broadcast(at_release), "_month", "left")
-    ratio = F.try_divide(base_col, F.col("cpi_at_release").cast("double"))
+    at = F.col("cpi_at_release").cast("double")
     return joined.select(
         "movie_id",
         "release_date",
         "budget",
         "cpi_at_release",
-        (F.col("budget").cast("double") * ratio).alias("budget_real"),
-        F.when(F.col("revenue") > 0, F.col("revenue").cast("double") * ratio).alias("revenue_real"),
+        F.try_divide(F.col("budget").cast("double") * base_col, at).alias("budget_real"),
+        F.when(F.col("revenue") > 0, F.try_divide(F.col("revenue").cast("double") * base_col, at)).alias("revenue_real"),
     )
 
 
@@ -156,10 +156,8 @@ def inflation_adjusted_budget(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def month_over_month(cpi: DataFrame) -> DataFrame:
-    prev = cpi.select(
-        F.add_months("date_cd", 1).alias("date_cd"), F.col("consumer_price_index").alias("prev_value")
-    )
-    out = cpi.join(prev, "date_cd", "left")
+    prev = cpi.select(F.col("date_cd").alias("_prev_date"), F.col("consumer_price_index").alias("prev_value"))
+    out = cpi.withColumn("_prev_date", F.add_months("date_cd", -1)).join(prev, "_prev_date", "left")
     cur = F.col("consumer_price_index").cast("double")
     before = F.col("prev_value").cast("double")
     return out.select(
@@ -431,3 +429,198 @@ def user_movie_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected groups of users and movies linked by valid ratings, with sizes."""
     kept = StagedInputs(spark, source_dir).kept
     return component_sizes(kept.select("user_id", "movie_id"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Each report stated in DuckDB SQL over the raw export views; tests compare
+# the Spark job with it.
+
+
+def _utc_date_sql(ts: str) -> str:
+    """UTC calendar date of epoch seconds, null outside years 1..9999."""
+    return (
+        f"(CASE WHEN {ts} BETWEEN -62135596800 AND 253402300799 "
+        f"THEN DATE '1970-01-01' + CAST(floor({ts} / 86400.0) AS INTEGER) END)"
+    )
+
+
+_NAMED_BRIDGE = "named AS (SELECT DISTINCT b.movie_id, g.genre_name FROM bridge b JOIN genres g USING (genre_id))"
+
+GENRE_YEAR_RELEASE_COUNTS_SQL = f"""
+WITH {staging.movies_ctes()}, {staging.genre_ctes()}, {_NAMED_BRIDGE}
+SELECT n.genre_name, CAST(year(m.release_date) AS INTEGER) AS release_year, count(DISTINCT m.movie_id) AS movie_count
+FROM named n JOIN movies m USING (movie_id) GROUP BY 1, 2"""
+
+MOVIE_RATING_STATS_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()}
+SELECT k.movie_id, m.title, count(*) AS rating_count, avg(k.rating) AS mean_rating,
+       min(k.rating) AS min_rating, max(k.rating) AS max_rating
+FROM kept k LEFT JOIN movies m ON m.movie_id = k.movie_id GROUP BY k.movie_id, m.title"""
+
+USER_ACTIVITY_STATS_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.genre_ctes()},
+ug AS (SELECT k.user_id, count(DISTINCT b.genre_id) AS distinct_genres
+       FROM kept k JOIN bridge b ON b.movie_id = k.movie_id GROUP BY 1),
+u AS (SELECT user_id, count(*) AS rating_count, avg(rating) AS mean_rating,
+             CAST(count(*) FILTER (WHERE rating = 5.0) AS DOUBLE) / count(*) AS share_five FROM kept GROUP BY 1)
+SELECT u.user_id, u.rating_count, u.mean_rating, coalesce(ug.distinct_genres, 0) AS distinct_genres, u.share_five
+FROM u LEFT JOIN ug ON ug.user_id = u.user_id"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()}, {staging.genre_ctes()}, {_NAMED_BRIDGE},
+pm AS (SELECT movie_id, count(*) AS rating_count, avg(rating) AS mean_rating FROM kept GROUP BY 1 HAVING count(*) >= 50),
+q AS (SELECT n.genre_name, pm.movie_id, m.title, pm.rating_count, pm.mean_rating
+      FROM pm JOIN movies m ON m.movie_id = pm.movie_id JOIN named n ON n.movie_id = pm.movie_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre_name
+                                        ORDER BY mean_rating DESC, rating_count DESC, movie_id) AS INTEGER) AS rank FROM q)
+SELECT genre_name, rank, movie_id, title, rating_count, mean_rating FROM r WHERE rank <= 10"""
+
+GENRE_RATING_BY_YEAR_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.genre_ctes()}, {_NAMED_BRIDGE},
+dated AS (SELECT movie_id, rating, year({_utc_date_sql('ts')}) AS y FROM kept)
+SELECT n.genre_name, CAST(d.y AS INTEGER) AS rating_year, count(*) AS rating_count, avg(d.rating) AS mean_rating
+FROM dated d JOIN named n ON n.movie_id = d.movie_id WHERE d.y BETWEEN 1995 AND 2019 GROUP BY 1, 2"""
+
+INFLATION_ADJUSTED_BUDGET_SQL = f"""
+WITH {staging.movies_ctes()}, {staging.cpi_ctes()},
+base AS (SELECT arg_max(consumer_price_index, date_cd) AS base FROM cpi WHERE consumer_price_index IS NOT NULL)
+SELECT m.movie_id, m.release_date, m.budget, c.consumer_price_index AS cpi_at_release,
+       CAST(m.budget AS DOUBLE) * CAST(base.base AS DOUBLE) / CAST(c.consumer_price_index AS DOUBLE) AS budget_real,
+       CASE WHEN m.revenue > 0
+            THEN CAST(m.revenue AS DOUBLE) * CAST(base.base AS DOUBLE) / CAST(c.consumer_price_index AS DOUBLE) END
+         AS revenue_real
+FROM movies m CROSS JOIN base
+LEFT JOIN cpi c ON c.date_cd = CAST(date_trunc('month', m.release_date) AS DATE)
+WHERE m.budget > 0"""
+
+GENRE_RETURN_ON_BUDGET_SQL = f"""
+WITH {staging.movies_ctes()}, {staging.genre_ctes()}, {_NAMED_BRIDGE},
+e AS (SELECT n.genre_name, m.budget, m.revenue FROM named n JOIN movies m ON m.movie_id = n.movie_id
+      WHERE m.budget > 0 AND m.revenue > 0)
+SELECT genre_name, count(*) AS movie_count, CAST(sum(budget) AS BIGINT) AS total_budget,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue,
+       CAST(sum(revenue) AS DOUBLE) / CAST(sum(budget) AS DOUBLE) AS revenue_to_budget,
+       median(CAST(revenue AS DOUBLE) / CAST(budget AS DOUBLE)) AS median_multiple
+FROM e GROUP BY 1"""
+
+LANGUAGE_SUCCESS_SQL = f"""
+WITH {staging.movies_ctes()}
+SELECT original_language, count(*) AS movie_count, count(*) FILTER (WHERE vote_count >= 10) AS rated_count,
+       avg(CAST(vote_average AS DOUBLE)) FILTER (WHERE vote_count >= 10) AS mean_vote,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue, count(*) FILTER (WHERE revenue > 0) AS earning_count
+FROM movies GROUP BY 1"""
+
+_COLL_ID = staging._sql_text(r"""['"]id['"]\s*:\s*(-?[0-9]+)\s*[,}]""")
+_COLL_NAME_SQ = staging._sql_text(r"""['"]name['"]\s*:\s*'([^']*)'""")
+_COLL_NAME_DQ = staging._sql_text(r'''['"]name['"]\s*:\s*"([^"]*)"''')
+
+COLLECTION_REVENUE_SQL = f"""
+WITH {staging.movies_ctes()},
+c AS (SELECT TRY_CAST(regexp_extract(belongs_to_collection, '{_COLL_ID}', 1) AS INTEGER) AS collection_id,
+             CASE WHEN regexp_matches(belongs_to_collection, '{_COLL_NAME_SQ}')
+                  THEN regexp_extract(belongs_to_collection, '{_COLL_NAME_SQ}', 1)
+                  WHEN regexp_matches(belongs_to_collection, '{_COLL_NAME_DQ}')
+                  THEN regexp_extract(belongs_to_collection, '{_COLL_NAME_DQ}', 1) END AS collection_name,
+             revenue, vote_average, release_date
+      FROM movies_raw
+      WHERE regexp_full_match(belongs_to_collection, '\\s*\\{{.*\\}}\\s*')
+        AND regexp_matches(belongs_to_collection, '{_COLL_ID}'))
+SELECT collection_id, min(collection_name) AS collection_name, count(*) AS movie_count,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue, avg(CAST(vote_average AS DOUBLE)) AS mean_vote,
+       min(release_date) AS first_release, max(release_date) AS last_release
+FROM c WHERE collection_id IS NOT NULL GROUP BY 1"""
+
+RELEASE_MONTH_SEASONALITY_SQL = f"""
+WITH {staging.movies_ctes()}
+SELECT CAST(month(release_date) AS INTEGER) AS release_month, count(*) AS movie_count,
+       count(*) FILTER (WHERE revenue > 0) AS earning_count,
+       avg(CAST(revenue AS DOUBLE)) FILTER (WHERE revenue > 0) AS mean_revenue,
+       avg(CAST(vote_average AS DOUBLE)) FILTER (WHERE vote_count >= 10) AS mean_vote
+FROM movies GROUP BY 1"""
+
+RATING_HISTOGRAM_SQL = f"""
+WITH {staging.kept_ctes()}
+SELECT rating, count(*) AS rating_count, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM kept GROUP BY rating"""
+
+MONTHLY_RATING_VOLUME_SQL = f"""
+WITH ev AS (SELECT userId, movieId, rating, {_utc_date_sql('"timestamp"')} AS d FROM ratings
+            WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS rating_count, count(DISTINCT userId) AS user_count,
+       count(DISTINCT movieId) AS movie_count, avg(rating) AS mean_rating
+FROM ev WHERE year(d) BETWEEN 1995 AND 2019 GROUP BY 1"""
+
+MOVIES_WITHOUT_RATINGS_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()}
+SELECT movie_id, title, vote_count FROM movies m
+WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.movie_id = m.movie_id)"""
+
+RATINGS_UNKNOWN_MOVIE_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()},
+raw_ids AS (SELECT DISTINCT TRY_CAST(id AS INTEGER) AS movie_id FROM movies_metadata
+            WHERE regexp_full_match(id, '{staging._INT_RE}'))
+SELECT k.movie_id, count(*) AS rating_count,
+       EXISTS (SELECT 1 FROM raw_ids r WHERE r.movie_id = k.movie_id) AS in_raw_metadata
+FROM kept k WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = k.movie_id) GROUP BY k.movie_id"""
+
+ORPHAN_BRIDGE_PAIRS_SQL = f"""
+WITH {staging.movies_ctes()}, {staging.genre_ctes()}
+SELECT b.movie_id, b.genre_id, EXISTS (SELECT 1 FROM genres g WHERE g.genre_id = b.genre_id) AS genre_known
+FROM bridge b WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = b.movie_id)"""
+
+USER_GENRE_PREFERENCE_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.genre_ctes()},
+ug AS (SELECT k.user_id, b.genre_id, count(*) AS rating_count, avg(k.rating) AS mean_rating
+       FROM kept k JOIN bridge b ON b.movie_id = k.movie_id GROUP BY 1, 2 HAVING count(*) >= 3),
+best AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mean_rating DESC, rating_count DESC, genre_id) AS rn
+         FROM ug)
+SELECT b.user_id, b.genre_id, g.genre_name, b.rating_count, b.mean_rating
+FROM best b LEFT JOIN genres g ON g.genre_id = b.genre_id WHERE rn = 1"""
+
+HOT_MOVIE_SHARE_SQL = f"""
+WITH {staging.kept_ctes()},
+c AS (SELECT movie_id, count(*) AS rating_count FROM kept GROUP BY 1),
+t AS (SELECT count(*) AS n FROM kept)
+SELECT CAST(row_number() OVER (ORDER BY rating_count DESC, movie_id) AS INTEGER) AS rank, movie_id, rating_count,
+       CAST(rating_count AS DOUBLE) / t.n AS share
+FROM c CROSS JOIN t ORDER BY rank LIMIT 20"""
+
+CPI_MONTH_OVER_MONTH_SQL = f"""
+WITH {staging.cpi_ctes()}
+SELECT c.date_cd, c.consumer_price_index, p.consumer_price_index AS prev_value,
+       100.0 * (CAST(c.consumer_price_index AS DOUBLE) - CAST(p.consumer_price_index AS DOUBLE))
+         / CAST(p.consumer_price_index AS DOUBLE) AS pct_change
+FROM cpi c LEFT JOIN cpi p ON p.date_cd = CAST(c.date_cd - INTERVAL 1 MONTH AS DATE)"""
+
+RATINGS_BY_RELEASE_AGE_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()},
+dated AS (SELECT movie_id, rating, year({_utc_date_sql('ts')}) AS y FROM kept)
+SELECT CAST(d.y - year(m.release_date) AS INTEGER) AS age_years, count(*) AS rating_count, avg(d.rating) AS mean_rating
+FROM dated d JOIN movies m ON m.movie_id = d.movie_id WHERE d.y BETWEEN 1995 AND 2019 GROUP BY 1"""
+
+GENRE_COOCCURRENCE_SQL = f"""
+WITH {staging.movies_ctes()}, {staging.genre_ctes()},
+lb AS (SELECT b.* FROM bridge b WHERE EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = b.movie_id))
+SELECT a.genre_id AS genre_id_a, b.genre_id AS genre_id_b, count(*) AS movie_count
+FROM lb a JOIN lb b ON a.movie_id = b.movie_id AND a.genre_id < b.genre_id GROUP BY 1, 2"""
+
+USER_FIRST_LAST_RATING_SQL = f"""
+WITH ev AS (SELECT userId, "timestamp" AS ts FROM ratings
+            WHERE year({_utc_date_sql('"timestamp"')}) BETWEEN 1995 AND 2019)
+SELECT userId, count(*) AS event_count, make_timestamp(min(ts) * 1000000) AS first_rated,
+       make_timestamp(max(ts) * 1000000) AS last_rated,
+       CAST(floor((max(ts) - min(ts)) / 86400.0) AS INTEGER) AS span_days
+FROM ev GROUP BY 1"""
+
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT userId, movieId, "timestamp",
+       CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN make_timestamp("timestamp" * 1000000) END
+         AS rated_at
+FROM ratings"""
+
+MOVIE_SIMILARITY_COOCCURRENCE_SQL = f"""
+WITH {staging.kept_ctes()}
+SELECT a.movie_id AS movie_id_a, b.movie_id AS movie_id_b, count(*) AS co_raters,
+       sum(a.rating * b.rating) / (sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating))) AS cosine
+FROM kept a JOIN kept b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING count(*) >= 20"""

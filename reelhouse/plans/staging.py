@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import date_parts
-from reelhouse.functions.parsing import genre_records, parse_integer, parse_iso_date, parse_number
+from reelhouse.functions.parsing import (
+    INTEGER_PATTERN,
+    ISO_DATE_PATTERN,
+    NUMBER_PATTERN,
+    RECORD_LIST_PATTERN,
+    genre_records,
+    parse_integer,
+    parse_iso_date,
+    parse_number,
+)
 from reelhouse.operators.constraints import ConstraintViolation, enforce_lengths, enforce_not_null, key_violations, pad_text
 from reelhouse.operators.dedupe import keep_min_per_key
 from reelhouse.schemas import DATE_TABLE, MOVIES_TABLE
@@ -230,3 +239,122 @@ def date_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_index_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged admission-price index from ``price_index``."""
     return write_staging(price_index_series(read_export_table(spark, source_dir, "price_index")), "cpi")
+
+
+# --------------------------------------------------------------------------- reference SQL
+#
+# The same load rules stated in DuckDB SQL over the raw export views
+# (ratings, rating_updates, movies_metadata, metadata_updates, price_index).
+# Tests run them next to the Spark jobs as an independent statement of what
+# each load returns. Each constant is a list of CTEs to prefix a query with.
+
+
+def _sql_text(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+_INT_RE = _sql_text(INTEGER_PATTERN)
+_NUM_RE = _sql_text(NUMBER_PATTERN)
+_DATE_RE = _sql_text(ISO_DATE_PATTERN)
+_LIST_RE = _sql_text(RECORD_LIST_PATTERN)
+
+
+def ratings_fact_ctes(source: str = "ratings", name: str = "fact") -> str:
+    """CTE ``<name>(user_id, movie_id, rating, ts)``: one row per pair of ``source``."""
+    return f"""{name} AS (
+  SELECT user_id, movie_id, rating, ts FROM (
+    SELECT userId AS user_id, movieId AS movie_id, rating, "timestamp" AS ts,
+           row_number() OVER (PARTITION BY userId, movieId
+                              ORDER BY "timestamp" DESC NULLS LAST, rating DESC NULLS LAST) AS rn
+    FROM {source}) WHERE rn = 1)"""
+
+
+def kept_ctes(source: str = "ratings") -> str:
+    """CTEs ``fact`` and ``kept`` (fact pairs with a rating in [0.5, 5.0])."""
+    return ratings_fact_ctes(source) + """,
+kept AS (SELECT * FROM fact WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0)"""
+
+
+def movies_ctes(source: str = "movies_metadata", name: str = "movies") -> str:
+    """CTE ``<name>``: the movie dimension of ``source``."""
+    return f"""{name}_parsed AS (
+  SELECT
+    CASE WHEN regexp_full_match(id, '{_INT_RE}') THEN TRY_CAST(id AS INTEGER) END AS movie_id,
+    adult AS is_adult,
+    CASE WHEN regexp_full_match(budget, '{_INT_RE}') THEN TRY_CAST(budget AS BIGINT) END AS budget,
+    original_language,
+    title,
+    CASE WHEN regexp_full_match(popularity, '{_NUM_RE}') THEN TRY_CAST(popularity AS FLOAT) END AS popularity,
+    CASE WHEN regexp_full_match(release_date, '{_DATE_RE}') THEN TRY_CAST(release_date AS DATE) END AS release_date,
+    CASE WHEN regexp_full_match(revenue, '{_INT_RE}') THEN TRY_CAST(revenue AS BIGINT) END AS revenue,
+    CASE WHEN regexp_full_match(vote_count, '{_INT_RE}') THEN TRY_CAST(vote_count AS INTEGER) END AS vote_count,
+    CASE WHEN regexp_full_match(vote_average, '{_NUM_RE}') THEN TRY_CAST(vote_average AS FLOAT) END AS vote_average,
+    belongs_to_collection
+  FROM {source}),
+{name}_ranked AS (
+  SELECT movie_id, is_adult, budget,
+         CASE WHEN length(original_language) < 2 THEN rpad(original_language, 2, ' ') ELSE original_language END
+           AS original_language,
+         title, popularity, release_date, revenue, vote_count, vote_average, belongs_to_collection,
+         row_number() OVER (PARTITION BY movie_id ORDER BY vote_count DESC, is_adult, budget, original_language,
+                            title, popularity, release_date, revenue, vote_average, belongs_to_collection) AS rn
+  FROM {name}_parsed
+  WHERE movie_id IS NOT NULL AND is_adult IS NOT NULL AND budget IS NOT NULL AND original_language IS NOT NULL
+    AND title IS NOT NULL AND popularity IS NOT NULL AND release_date IS NOT NULL AND revenue IS NOT NULL
+    AND vote_count IS NOT NULL AND vote_average IS NOT NULL),
+{name}_raw AS (SELECT * EXCLUDE (rn) FROM {name}_ranked WHERE rn = 1),
+{name} AS (SELECT * EXCLUDE (belongs_to_collection) FROM {name}_raw)"""
+
+
+def genre_ctes(source: str = "movies_metadata", prefix: str = "") -> str:
+    """CTEs ``<prefix>genre_records``, ``<prefix>genres`` and ``<prefix>bridge`` of ``source``."""
+    sq = r"""'([^']*)'"""
+    dq = r'''"([^"]*)"'''
+    name_sq = _sql_text(r"""['"]name['"]\s*:\s*""" + sq)
+    name_dq = _sql_text(r"""['"]name['"]\s*:\s*""" + dq)
+    id_re = _sql_text(r"""['"]id['"]\s*:\s*(-?[0-9]+)\s*[,}]""")
+    id_any = _sql_text(r"""['"]id['"]\s*:""")
+    return f"""{prefix}genre_cells AS (
+  SELECT CASE WHEN regexp_full_match(id, '{_INT_RE}') THEN TRY_CAST(id AS INTEGER) END AS movie_id, genres
+  FROM {source} WHERE genres IS NOT NULL AND regexp_full_match(genres, '{_LIST_RE}')),
+{prefix}genre_recs AS (
+  SELECT movie_id, unnest(regexp_extract_all(genres, '\\{{[^{{}}]*\\}}')) AS rec FROM {prefix}genre_cells),
+{prefix}genre_records AS (
+  SELECT movie_id,
+    CASE WHEN regexp_matches(rec, '{id_re}') THEN TRY_CAST(regexp_extract(rec, '{id_re}', 1) AS INTEGER) END
+      AS genre_id,
+    CASE WHEN regexp_matches(rec, '{name_sq}') THEN regexp_extract(rec, '{name_sq}', 1)
+         WHEN regexp_matches(rec, '{name_dq}') THEN regexp_extract(rec, '{name_dq}', 1) END AS genre_name,
+    regexp_matches(rec, '{id_any}') AS has_id
+  FROM {prefix}genre_recs),
+{prefix}genres AS (
+  SELECT genre_id, min(genre_name) AS genre_name FROM {prefix}genre_records
+  WHERE genre_id IS NOT NULL AND genre_name IS NOT NULL GROUP BY genre_id),
+{prefix}bridge AS (
+  SELECT DISTINCT movie_id, genre_id FROM {prefix}genre_records WHERE movie_id IS NOT NULL AND genre_id IS NOT NULL)"""
+
+
+def cpi_ctes(source: str = "price_index") -> str:
+    """CTE ``cpi(date_cd, consumer_price_index)``."""
+    return f"""cpi AS (
+  SELECT CAST(TRY_CAST("DATE" AS DATE) AS DATE) AS date_cd,
+         CASE WHEN regexp_full_match(CUSR0000SS62031, '{_NUM_RE}') THEN TRY_CAST(CUSR0000SS62031 AS FLOAT) END
+           AS consumer_price_index
+  FROM {source}
+  WHERE regexp_full_match("DATE", '{_DATE_RE}') AND TRY_CAST("DATE" AS DATE) IS NOT NULL)"""
+
+
+def dates_ctes(source: str = "movies_metadata", name: str = "dates") -> str:
+    return f"""{name} AS (
+  SELECT d AS release_date, CAST(dayofmonth(d) AS INTEGER) AS day, CAST(weekofyear(d) AS INTEGER) AS week,
+         CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year
+  FROM (SELECT DISTINCT TRY_CAST(release_date AS DATE) AS d FROM {source}
+        WHERE regexp_full_match(release_date, '{_DATE_RE}')) WHERE d IS NOT NULL)"""
+
+
+RATINGS_FACT_LOAD_SQL = f"WITH {ratings_fact_ctes()} SELECT user_id, movie_id, rating FROM fact"
+MOVIE_DIMENSION_LOAD_SQL = f"WITH {movies_ctes()} SELECT * FROM movies"
+GENRE_DIMENSION_LOAD_SQL = f"WITH {genre_ctes()} SELECT * FROM genres"
+MOVIE_GENRE_BRIDGE_LOAD_SQL = f"WITH {genre_ctes()} SELECT * FROM bridge"
+DATE_DIMENSION_LOAD_SQL = f"WITH {dates_ctes()} SELECT * FROM dates"
+PRICE_INDEX_LOAD_SQL = f"WITH {cpi_ctes()} SELECT * FROM cpi"
