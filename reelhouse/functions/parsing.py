@@ -22,6 +22,8 @@ from reelhouse.schemas import GENRE_LIST, GENRE_RECORD
 INTEGER_PATTERN = r"^-?[0-9]+$"
 NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Spellings of non-finite doubles, as Spark and Java write them.
+SPECIAL_FLOAT_PATTERN = r"^(NaN|-?Infinity)$"
 
 # Grammar of a genre cell the strict parser accepts: a list of records or one
 # lone record, where keys are quoted strings and values are quoted strings or
@@ -46,10 +48,17 @@ def parse_integer(c: Column | str, dtype: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(dtype))
 
 
-def parse_number(c: Column | str, dtype: str = "double") -> Column:
-    """A plain or exponent-notation decimal number; NaN and other text are null."""
+def parse_number(c: Column | str, dtype: str = "double", allow_special: bool = False) -> Column:
+    """A plain or exponent-notation decimal number; other text is null.
+
+    ``NaN`` and ``Infinity`` are null unless ``allow_special`` is set, for
+    columns whose writer spells non-finite doubles that way.
+    """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(dtype))
+    ok = c.rlike(NUMBER_PATTERN)
+    if allow_special:
+        ok = ok | c.rlike(SPECIAL_FLOAT_PATTERN)
+    return F.when(ok, c.try_cast(dtype))
 
 
 def parse_iso_date(c: Column | str) -> Column:
@@ -64,14 +73,14 @@ def parse_boolean(c: Column | str) -> Column:
     return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
 
 
-def parse_typed(c: Column | str, dtype: T.DataType) -> Column:
+def parse_typed(c: Column | str, dtype: T.DataType, allow_special: bool = False) -> Column:
     """Parse text into a declared type by the strict rules above."""
     if isinstance(dtype, T.StringType):
         return _col(c)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         return parse_integer(c, dtype.simpleString())
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return parse_number(c, dtype.simpleString())
+        return parse_number(c, dtype.simpleString(), allow_special)
     if isinstance(dtype, T.DateType):
         return parse_iso_date(c)
     if isinstance(dtype, T.BooleanType):

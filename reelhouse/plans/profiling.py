@@ -243,3 +243,94 @@ def rating_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
         "user_id", "movie_id", "old_rating", "new_rating",
         F.when(valid, F.col("new_rating") - F.col("old_rating")).alias("delta"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the exact reports, over the raw export views.
+
+_RATINGS_COLS = ("userId", "movieId", "rating", "timestamp")
+_METADATA_COLS = tuple(
+    "adult belongs_to_collection budget genres homepage id imdb_id original_language original_title overview "
+    "popularity poster_path production_companies production_countries release_date revenue runtime "
+    "spoken_languages status tagline title video vote_average vote_count".split()
+)
+_INPUT_COLUMNS = {
+    "ratings": _RATINGS_COLS,
+    "rating_updates": _RATINGS_COLS,
+    "movies_metadata": _METADATA_COLS,
+    "metadata_updates": _METADATA_COLS,
+    "price_index": ("DATE", "CUSR0000SS62031"),
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE "{c}" IS NULL) AS null_count FROM {t}"""
+    for t, cols in _INPUT_COLUMNS.items()
+    for c in cols
+)
+
+COLUMN_CARDINALITY_SQL = """
+SELECT 'userId' AS column_name, count(DISTINCT userId) AS distinct_count FROM ratings
+UNION ALL SELECT 'movieId', count(DISTINCT movieId) FROM ratings
+UNION ALL SELECT 'rating', count(DISTINCT CASE WHEN NOT isnan(rating) THEN rating END) FROM ratings
+UNION ALL SELECT 'timestamp', count(DISTINCT "timestamp") FROM ratings"""
+
+CONFORM_TYPES_SQL = """
+SELECT id, 'adult' AS column_name, CAST(length(adult) AS INTEGER) AS length FROM movies_metadata WHERE length(adult) > 5
+UNION ALL SELECT id, 'original_language', CAST(length(original_language) AS INTEGER) FROM movies_metadata
+          WHERE length(original_language) > 2
+UNION ALL SELECT id, 'title', CAST(length(title) AS INTEGER) FROM movies_metadata WHERE length(title) > 300"""
+
+ENFORCE_NOT_NULL_SQL = """
+SELECT 'ratings' AS table_name, 'userId' AS column_name, count(*) FILTER (WHERE userId IS NULL) AS null_count,
+       count(*) FILTER (WHERE userId IS NULL) = 0 AS passed FROM ratings
+UNION ALL SELECT 'ratings', 'movieId', count(*) FILTER (WHERE movieId IS NULL), count(*) FILTER (WHERE movieId IS NULL) = 0 FROM ratings
+UNION ALL SELECT 'rating_updates', 'userId', count(*) FILTER (WHERE userId IS NULL), count(*) FILTER (WHERE userId IS NULL) = 0
+          FROM rating_updates
+UNION ALL SELECT 'rating_updates', 'movieId', count(*) FILTER (WHERE movieId IS NULL), count(*) FILTER (WHERE movieId IS NULL) = 0
+          FROM rating_updates"""
+
+ENFORCE_PRIMARY_KEY_SQL = f"""
+SELECT movie_id, count(*) AS row_count
+FROM (SELECT CASE WHEN regexp_full_match(id, '{staging._INT_RE}') THEN TRY_CAST(id AS INTEGER) END AS movie_id
+      FROM movies_metadata)
+GROUP BY movie_id HAVING movie_id IS NULL OR count(*) > 1"""
+
+DUPLICATE_RATING_REPORT_SQL = """
+SELECT userId, movieId, count(*) AS row_count,
+       count(DISTINCT {'r': rating, 't': "timestamp"}) AS distinct_rows,
+       count(DISTINCT CASE WHEN NOT isnan(rating) THEN rating END) AS distinct_ratings
+FROM ratings GROUP BY userId, movieId HAVING count(*) > 1"""
+
+BAD_METADATA_QUARANTINE_SQL = f"""
+WITH {staging.movies_ctes()},
+tagged AS (
+  SELECT movie_id, CASE
+      WHEN movie_id IS NULL THEN 'missing_id' WHEN is_adult IS NULL THEN 'missing_adult'
+      WHEN budget IS NULL THEN 'missing_budget' WHEN original_language IS NULL THEN 'missing_original_language'
+      WHEN title IS NULL THEN 'missing_title' WHEN popularity IS NULL THEN 'missing_popularity'
+      WHEN release_date IS NULL THEN 'missing_release_date' WHEN revenue IS NULL THEN 'missing_revenue'
+      WHEN vote_count IS NULL THEN 'missing_vote_count' WHEN vote_average IS NULL THEN 'missing_vote_average' END AS reason
+  FROM movies_parsed)
+SELECT reason, count(*) AS row_count FROM tagged WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'duplicate_id', count(*) - count(DISTINCT movie_id) FROM tagged WHERE reason IS NULL
+HAVING count(*) - count(DISTINCT movie_id) > 0"""
+
+_CHANGE_COLS = ("budget", "is_adult", "original_language", "popularity", "release_date", "revenue", "title",
+                "vote_average", "vote_count")
+
+METADATA_CHANGE_REPORT_SQL = f"""
+WITH {staging.movies_ctes('movies_metadata', 'old')}, {staging.movies_ctes('metadata_updates', 'new')},
+j AS (SELECT n.movie_id, o.movie_id IS NULL AS is_new,
+             list_filter([{', '.join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _CHANGE_COLS)}],
+                         lambda x: x IS NOT NULL) AS diffs
+      FROM new n LEFT JOIN old o ON o.movie_id = n.movie_id)
+SELECT movie_id, CASE WHEN is_new THEN 'new' WHEN len(diffs) > 0 THEN 'changed' ELSE 'same' END AS status,
+       CASE WHEN is_new THEN CAST([] AS VARCHAR[]) ELSE diffs END AS changed_columns
+FROM j"""
+
+RATING_CHANGE_LOG_SQL = f"""
+WITH {staging.ratings_fact_ctes('ratings', 'old')}, {staging.ratings_fact_ctes('rating_updates', 'new')}
+SELECT o.user_id, o.movie_id, o.rating AS old_rating, n.rating AS new_rating,
+       CASE WHEN isnan(o.rating) OR isnan(n.rating) THEN NULL ELSE n.rating - o.rating END AS delta
+FROM old o JOIN new n ON n.user_id = o.user_id AND n.movie_id = o.movie_id"""

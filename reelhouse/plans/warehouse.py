@@ -363,6 +363,22 @@ def drop_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(n,) for n in dropped], "table_name string")
 
 
+def quality_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every quality rule over the six staged tables; raises if any failed."""
+    from reelhouse.plans.inputs import StagedInputs
+
+    s = StagedInputs(spark, source_dir)
+    tables = {
+        "ratings": s.fact,
+        "movies": s.movies,
+        "genre": s.genres,
+        "movie_genre": s.bridge,
+        "date": s.dates,
+        "cpi": s.cpi,
+    }
+    return quality_gate(spark, tables)
+
+
 def _merge_published(spark: SparkSession, targets: Mapping[str, DataFrame], batches: Mapping[str, DataFrame]) -> Warehouse:
     """Publish ``targets`` as a warehouse's first state, then merge ``batches``
     into it and publish the results together in one commit."""
@@ -444,3 +460,82 @@ def _movie_rules():
     from reelhouse.operators.quality import no_null, not_empty
 
     return [not_empty("movies"), no_null("movies", "movie_id")]
+
+
+# ---------------------------------------------------------------------- reference SQL
+# What the refresh and merge jobs publish, stated in DuckDB SQL over the raw
+# export views.
+
+_COUNTS = """
+SELECT 'ratings' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'movies', count(*) FROM movies
+UNION ALL SELECT 'genre', count(*) FROM genres
+UNION ALL SELECT 'movie_genre', count(*) FROM bridge
+UNION ALL SELECT 'date', count(*) FROM dates
+UNION ALL SELECT 'cpi', count(*) FROM cpi"""
+
+WAREHOUSE_REFRESH_SQL = f"""
+WITH {staging.ratings_fact_ctes()}, {staging.movies_ctes()}, {staging.genre_ctes()}, {staging.dates_ctes()},
+{staging.cpi_ctes()} {_COUNTS}"""
+
+REFRESH_RESUME_AFTER_STOP_SQL = WAREHOUSE_REFRESH_SQL
+
+WAREHOUSE_REFRESH_RERUN_SQL = f"""
+WITH {staging.ratings_fact_ctes()}
+SELECT CAST(row_number() OVER (ORDER BY user_id, movie_id) AS BIGINT) AS user_movie_id, user_id, movie_id, rating
+FROM fact"""
+
+QUALITY_GATE_SQL = f"""
+WITH {staging.ratings_fact_ctes()}, {staging.movies_ctes()}, {staging.genre_ctes()}, {staging.dates_ctes()},
+{staging.cpi_ctes()},
+counts AS ({_COUNTS})
+SELECT table_name, 'not_empty' AS rule, row_count AS observed, row_count >= 1 AS passed FROM counts
+UNION ALL SELECT 'movies', 'no_null_key', count(*) FILTER (WHERE movie_id IS NULL), count(*) FILTER (WHERE movie_id IS NULL) = 0
+          FROM movies
+UNION ALL SELECT 'genre', 'no_null_key', count(*) FILTER (WHERE genre_id IS NULL), count(*) FILTER (WHERE genre_id IS NULL) = 0
+          FROM genres
+UNION ALL SELECT 'date', 'no_null_key', count(*) FILTER (WHERE release_date IS NULL),
+          count(*) FILTER (WHERE release_date IS NULL) = 0 FROM dates
+UNION ALL SELECT 'cpi', 'no_null_key', count(*) FILTER (WHERE date_cd IS NULL), count(*) FILTER (WHERE date_cd IS NULL) = 0
+          FROM cpi"""
+
+_RATINGS_MERGE_CTES = f"""{staging.ratings_fact_ctes('ratings', 'old')}, {staging.ratings_fact_ctes('rating_updates', 'new')},
+t AS (SELECT row_number() OVER (ORDER BY user_id, movie_id) AS user_movie_id, user_id, movie_id, rating FROM old),
+top_id AS (SELECT max(user_movie_id) AS m FROM t),
+ins AS (SELECT n.user_id, n.movie_id, n.rating FROM new n
+        WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = n.user_id AND t.movie_id = n.movie_id)),
+merged AS (
+  SELECT t.user_movie_id, t.user_id, t.movie_id, CASE WHEN n.user_id IS NOT NULL THEN n.rating ELSE t.rating END AS rating
+  FROM t LEFT JOIN new n ON n.user_id = t.user_id AND n.movie_id = t.movie_id
+  UNION ALL
+  SELECT top_id.m + row_number() OVER (ORDER BY user_id, movie_id), user_id, movie_id, rating FROM ins CROSS JOIN top_id)"""
+
+RATINGS_MERGE_SQL = f"""
+WITH {_RATINGS_MERGE_CTES}
+SELECT CAST(user_movie_id AS BIGINT) AS user_movie_id, user_id, movie_id, rating FROM merged"""
+
+_MOVIES_MERGE_CTES = f"""{staging.movies_ctes('movies_metadata', 'm_old')}, {staging.movies_ctes('metadata_updates', 'm_new')},
+movies AS (SELECT * FROM m_new UNION ALL SELECT * FROM m_old WHERE movie_id NOT IN (SELECT movie_id FROM m_new))"""
+
+MOVIES_MERGE_SQL = f"WITH {_MOVIES_MERGE_CTES} SELECT * FROM movies"
+PUBLISH_TABLE_SQL = MOVIES_MERGE_SQL
+
+_GENRE_MERGE_CTES = f"""{staging.genre_ctes('movies_metadata', 'o_')}, {staging.genre_ctes('metadata_updates', 'n_')},
+genres AS (SELECT * FROM n_genres UNION ALL SELECT * FROM o_genres WHERE genre_id NOT IN (SELECT genre_id FROM n_genres)),
+bridge AS (SELECT * FROM o_bridge UNION SELECT * FROM n_bridge)"""
+
+GENRE_MERGE_SQL = f"WITH {_GENRE_MERGE_CTES} SELECT * FROM genres"
+MOVIE_GENRE_MERGE_SQL = f"WITH {_GENRE_MERGE_CTES} SELECT * FROM bridge"
+
+_DATE_MERGE_CTES = f"""{staging.dates_ctes('movies_metadata', 'o_dates')}, {staging.dates_ctes('metadata_updates', 'n_dates')},
+dates AS (SELECT * FROM n_dates UNION ALL SELECT * FROM o_dates WHERE release_date NOT IN (SELECT release_date FROM n_dates))"""
+
+DATE_MERGE_SQL = f"WITH {_DATE_MERGE_CTES} SELECT * FROM dates"
+
+INCREMENTAL_BATCH_REFRESH_SQL = f"""
+WITH {_RATINGS_MERGE_CTES}, fact AS (SELECT * FROM merged), {_MOVIES_MERGE_CTES}, {_GENRE_MERGE_CTES},
+{_DATE_MERGE_CTES}, {staging.cpi_ctes()} {_COUNTS}"""
+
+DROP_STAGING_SQL = """
+SELECT table_name FROM (VALUES ('ratings'), ('movies'), ('genre'), ('movie_genre'), ('date'), ('cpi')) t(table_name)"""
+DROP_ALL_TABLES_SQL = DROP_STAGING_SQL

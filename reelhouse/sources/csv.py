@@ -31,18 +31,21 @@ def _reader(spark: SparkSession, multiline: bool):
     return reader
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+def read_csv_declared(
+    spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True, special_floats: bool = False
+) -> DataFrame:
     """Read a headed CSV with a declared schema.
 
     Fields bind by position and header names are ignored. Every field is
     first read as text and then parsed by the strict rules of
     :func:`reelhouse.functions.parsing.parse_typed`, so a bad field becomes
     null and never drops or shifts its row. Short rows are padded with nulls
-    and long rows cut.
+    and long rows cut. ``special_floats`` also accepts ``NaN`` and
+    ``Infinity`` in floating-point columns.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = _reader(spark, multiline).option("enforceSchema", "true").schema(text_schema).csv(path)
-    return raw.select(*[parse_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[parse_typed(F.col(f.name), f.dataType, special_floats).alias(f.name) for f in schema.fields])
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -51,7 +51,9 @@ def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """
     schema = _kind_schema(kind)
     if path.rstrip("/").endswith(".csv"):
-        return read_csv_declared(spark, path, schema, multiline=kind in METADATA_KINDS)
+        return read_csv_declared(
+            spark, path, schema, multiline=kind in METADATA_KINDS, special_floats=kind in RATINGS_KINDS
+        )
     df = spark.read.parquet(path)
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"{path}: expected {len(schema.fields)} columns, found {len(df.columns)}")
