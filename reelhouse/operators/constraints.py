@@ -57,7 +57,7 @@ def enforce_not_null(df: DataFrame, columns: Sequence[str], table_name: str = ""
 
     Returns the report (one row per column) when every rule passes.
     """
-    report = null_counts(df, columns, table_name).cache()
+    report = null_counts(df, columns, table_name)
     bad = failed_rules(
         report,
         F.concat(F.lit(f"{table_name}." if table_name else ""), "column_name", F.lit(" has "), "null_count", F.lit(" nulls")),
@@ -138,3 +138,43 @@ def conform(df: DataFrame, spec) -> DataFrame:
     out = df.select(*cols)
     enforce_lengths(out, spec.max_lengths, spec.name)
     return pad_text(out, spec.pad_to)
+
+
+CONSTRAINT_REPORT_SCHEMA = "table_name string, rule string, observed bigint, allowed bigint, passed boolean"
+
+
+def constraint_report(df: DataFrame, spec) -> DataFrame:
+    """Every declared constraint of ``spec`` on ``df`` in one aggregate pass.
+
+    Rows ``(table_name, rule, observed, allowed, passed)`` for: nulls in each
+    required column, the longest value of each length-limited column, and
+    repeated keys (rows minus distinct keys). Reports of several tables can be
+    unioned and collected together, so validating a whole warehouse is one job.
+    """
+    required = [c for c in spec.required if c in df.columns]
+    limited = {c: n for c, n in spec.max_lengths.items() if c in df.columns}
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.struct(*spec.key)).alias("_keys")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
+    aggs += [F.coalesce(F.max(F.length(c)), F.lit(0)).alias(f"_len_{c}") for c in limited]
+    entries = [
+        F.struct(
+            F.lit(f"unique_key({', '.join(spec.key)})").alias("rule"),
+            (F.col("_rows") - F.col("_keys")).cast("bigint").alias("observed"),
+            F.lit(0).cast("bigint").alias("allowed"),
+        )
+    ]
+    entries += [
+        F.struct(F.lit(f"not_null({c})").alias("rule"), F.col(f"_null_{c}").cast("bigint").alias("observed"),
+                 F.lit(0).cast("bigint").alias("allowed"))
+        for c in required
+    ]
+    entries += [
+        F.struct(F.lit(f"max_length({c})").alias("rule"), F.col(f"_len_{c}").cast("bigint").alias("observed"),
+                 F.lit(n).cast("bigint").alias("allowed"))
+        for c, n in limited.items()
+    ]
+    stacked = df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return stacked.select(
+        F.lit(spec.name).alias("table_name"), "rule", "observed", "allowed",
+        (F.col("observed") <= F.col("allowed")).alias("passed"),
+    )

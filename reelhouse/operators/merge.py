@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse.session import checkpoint_root
 
@@ -48,34 +46,18 @@ def update_from(target: DataFrame, stage: DataFrame, keys: Sequence[str], column
     return joined.select(*out)
 
 
-def _numbering(offsets: dict[int, int], id_col: str):
-    def number(batches):
-        seen: dict[int, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.drop(columns=["_p"]).assign(**{id_col: pd.Series(dtype="int64")})
-                continue
-            part = pdf["_p"].astype("int64")
-            base = part.map(lambda p: offsets[int(p)] + seen.get(int(p), 0))
-            within = pdf.groupby("_p").cumcount().astype("int64") + 1
-            ids = base.astype("int64") + within
-            for p, n in part.value_counts().items():
-                seen[int(p)] = seen.get(int(p), 0) + int(n)
-            yield pdf.drop(columns=["_p"]).assign(**{id_col: ids})
-
-    return number
-
-
 def number_in_key_order(
     keys_df: DataFrame, keys: Sequence[str], id_col: str, start: int = 0, partitions: int | None = None
 ) -> DataFrame:
     """Give each row ``start + rank`` in ascending key order (rank from 1).
 
-    Rows are range-partitioned on the key and sorted within partitions, then
-    checkpointed so that counting and numbering see the same partitions. The
+    Rows are range-partitioned on the key, sorted within partitions and
+    checkpointed, so counting and numbering see the same partitions. The
     per-partition counts (one number per partition) become offsets, and each
-    partition numbers its rows in one pass. No step gathers the rows in one
-    task, and the ids do not depend on the number of partitions.
+    row's id is its partition's offset plus its position inside the partition
+    (``monotonically_increasing_id`` counts rows in partition order). No step
+    gathers rows in one task, everything stays in the JVM, and the ids do not
+    depend on the number of partitions.
     """
     keys = list(keys)
     spark = keys_df.sparkSession
@@ -86,18 +68,19 @@ def number_in_key_order(
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_p", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_p").cast("long"), 33))
         .checkpoint(eager=True)
     )
     counts = {int(r["_p"]): int(r["count"]) for r in ranged.groupBy("_p").count().collect()}
-    offsets: dict[int, int] = {}
+    offsets = []
     running = start
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    out_schema = T.StructType(
-        [f for f in ranged.schema.fields if f.name != "_p"] + [T.StructField(id_col, T.LongType(), False)]
-    )
-    return ranged.mapInPandas(_numbering(offsets, id_col), out_schema)
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    if not offsets:
+        return ranged.select(*keys, F.lit(None).cast("long").alias(id_col)).limit(0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_p") + 1)
+    return ranged.select(*keys, (offset + F.col("_pos") + 1).alias(id_col))
 
 
 def assign_surrogate_keys(

@@ -57,16 +57,32 @@ def warehouse_rules() -> list[Rule]:
 REPORT_SCHEMA = "table_name string, rule string, observed bigint, passed boolean"
 
 
+def _table_rules(table: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    wide = df.agg(*[r.observed.alias(f"r{i}") for i, r in enumerate(rules)])
+    entries = []
+    for i, r in enumerate(rules):
+        v = F.col(f"r{i}").cast("bigint")
+        ok = v >= 1 if r.passes == "at_least_one" else v == 0
+        entries.append(
+            F.struct(F.lit(table).alias("table_name"), F.lit(r.name).alias("rule"), v.alias("observed"),
+                     F.coalesce(ok, F.lit(False)).alias("passed"))
+        )
+    return wide.select(F.inline(F.array(*entries)))
+
+
 def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate every rule (one aggregate pass per table) into a small report."""
-    rows = []
+    """Evaluate every rule into a small, materialised report.
+
+    Each table's rules are one aggregate; the tables' aggregates are unioned
+    and collected together, so the whole report is a single job.
+    """
+    parts = []
     for table in dict.fromkeys(r.table for r in rules):
-        table_rules = [r for r in rules if r.table == table]
-        values = tables[table].agg(*[r.observed.alias(f"r{i}") for i, r in enumerate(table_rules)]).first()
-        for i, r in enumerate(table_rules):
-            v = None if values is None else values[f"r{i}"]
-            rows.append((table, r.name, None if v is None else int(v), r.passed(v)))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        parts.append(_table_rules(table, tables[table], [r for r in rules if r.table == table]))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return spark.createDataFrame([tuple(r) for r in union.collect()], REPORT_SCHEMA)
 
 
 def quality_gate(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule] | None = None) -> DataFrame:

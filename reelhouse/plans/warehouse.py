@@ -29,15 +29,10 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import merge as M
-from reelhouse.operators.constraints import (
-    ConstraintViolation,
-    cast_and_pad,
-    enforce_lengths,
-    enforce_not_null,
-    key_violations,
-)
+from reelhouse.operators.constraints import ConstraintViolation, cast_and_pad, constraint_report
 from reelhouse.operators.quality import quality_gate
 from reelhouse.plans import staging
 from reelhouse.schemas import TABLES_BY_NAME, WAREHOUSE_TABLES, TableSpec
@@ -222,20 +217,18 @@ class Warehouse:
 
     def validate(self, name: str, df: DataFrame) -> list[str]:
         """Broken rules of one staged table: lengths, required columns, key."""
-        spec = TABLES_BY_NAME[name]
-        broken = []
-        try:
-            enforce_lengths(df, spec.max_lengths, name)
-        except ConstraintViolation as e:
-            broken.extend(e.rules)
-        try:
-            enforce_not_null(df, [c for c in spec.required if c in df.columns], name)
-        except ConstraintViolation as e:
-            broken.extend(e.rules)
-        repeated = key_violations(df, spec.key).limit(3).collect()
-        if repeated:
-            broken.append(f"{name} key {spec.key} null or repeated, e.g. {[tuple(r)[:-1] for r in repeated]}")
-        return broken
+        return self.validate_all({name: df})
+
+    def validate_all(self, staged: Mapping[str, DataFrame]) -> list[str]:
+        """Broken rules of several staged tables, checked together in one job."""
+        reports = [constraint_report(df, TABLES_BY_NAME[name]) for name, df in staged.items()]
+        union = reports[0]
+        for r in reports[1:]:
+            union = union.unionByName(r)
+        return [
+            f"{r['table_name']}.{r['rule']} observed {r['observed']}, allowed {r['allowed']}"
+            for r in union.filter(~F.col("passed")).collect()
+        ]
 
     def merge_table(self, name: str, stage: DataFrame) -> DataFrame:
         """The next state of a published table after merging a staged batch."""
@@ -273,7 +266,7 @@ class Warehouse:
             for name in TABLE_NAMES:
                 staged[name] = self.write_staging(name, cast_and_pad(staged_frames[name], TABLES_BY_NAME[name]), run)
                 step(f"staged:{name}")
-            broken = [rule for name in TABLE_NAMES for rule in self.validate(name, staged[name])]
+            broken = self.validate_all(staged)
             if broken:
                 raise ConstraintViolation(broken)
             step("validated")
@@ -282,18 +275,25 @@ class Warehouse:
                 versions[name] = self.write_version(name, self.merge_table(name, staged[name]), run)
                 step(f"merged:{name}")
             merged = {name: self.spark.read.parquet(path) for name, path in versions.items()}
-            quality_gate(self.spark, merged)
+            report = quality_gate(self.spark, merged)
             step("checked")
             self.publish(versions, run)
             step("published")
         finally:
             self.drop_staging(run)
         step("dropped_staging")
-        return self.row_counts()
+        counts = {r["table_name"]: r["observed"] for r in report.filter(F.col("rule") == "not_empty").collect()}
+        return self.spark.createDataFrame([(n, counts[n]) for n in TABLE_NAMES], "table_name string, row_count bigint")
 
     def row_counts(self) -> DataFrame:
-        rows = [(name, int(self.table(name).count())) for name in TABLE_NAMES]
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        """``(table_name, row_count)`` of the published tables, counted in one job."""
+        parts = [self.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+                 for n in TABLE_NAMES]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        counts = {r["table_name"]: r["row_count"] for r in union.collect()}
+        return self.spark.createDataFrame([(n, counts[n]) for n in TABLE_NAMES], "table_name string, row_count bigint")
 
 
 def _strip_scheme(path: str) -> str:
