@@ -37,20 +37,40 @@ def _unpivot(wide: DataFrame, columns: Sequence[str], value_name: str) -> DataFr
     return wide.select(F.inline(F.array(*entries)))
 
 
+def long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Unpivot to ``(column_name, value)`` with every value as text.
+
+    Floating-point NaN becomes null and -0.0 becomes 0.0 first, so equal
+    values have equal text.
+    """
+    entries = []
+    for c in columns:
+        col = _nan_as_null(df, c)
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        entries.append(F.struct(F.lit(c).alias("column_name"), col.cast("string").alias("value")))
+    return df.select(F.inline(F.array(*entries)))
+
+
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Distinct non-null values per column: ``(column_name, distinct_count)``.
 
     Floating-point NaN counts as missing and -0.0 equals 0.0. The exact
     version is one aggregate with a distinct count per column (Catalyst
-    expands each row once per column); ``approximate=True`` uses
-    HyperLogLog++ sketches with relative standard deviation ``rsd`` instead,
-    which keep a fixed small state per column and task.
+    expands each row once per column). ``approximate=True`` unpivots the
+    table and keeps one HyperLogLog++ sketch (relative standard deviation
+    ``rsd``) per column and task, grouped by column name, so the state per
+    group stays small however wide the table is.
     """
     columns = list(columns or df.columns)
     if approximate:
-        aggs = [F.approx_count_distinct(_nan_as_null(df, c), rsd).alias(c) for c in columns]
-    else:
-        aggs = [F.count_distinct(_nan_as_null(df, c)).alias(c) for c in columns]
+        sketches = long_form(df, columns).groupBy("column_name").agg(
+            F.approx_count_distinct("value", rsd).alias("distinct_count")
+        )
+        found = {r["column_name"]: r["distinct_count"] for r in sketches.collect()}
+        rows = [(c, int(found.get(c, 0))) for c in columns]
+        return df.sparkSession.createDataFrame(rows, "column_name string, distinct_count bigint")
+    aggs = [F.count_distinct(_nan_as_null(df, c)).alias(c) for c in columns]
     return _unpivot(df.agg(*aggs), columns, "distinct_count")
 
 
