@@ -102,13 +102,23 @@ def assign_surrogate_keys(
 
 
 def upsert_keep_surrogate(
-    target: DataFrame, stage: DataFrame, keys: Sequence[str], id_col: str, columns: Sequence[str]
+    target: DataFrame,
+    stage: DataFrame,
+    keys: Sequence[str],
+    id_col: str,
+    columns: Sequence[str],
+    inserted_partitions: int | None = None,
 ) -> DataFrame:
     """Upsert on a natural key while keeping issued ids.
 
     Matched rows keep their id and take the staged ``columns`` (even null);
     unmatched target rows are unchanged; new keys get the next ids in key
     order. ``stage`` must hold one row per key.
+
+    When ``target`` is bucketed on ``keys`` both joins read it bucket by
+    bucket and only the batch is shuffled. ``inserted_partitions`` hashes the
+    inserted rows on the key into that many partitions, so a bucketed write
+    of the result produces one file per bucket for them too.
     """
     keys = list(keys)
     updated = update_from(target, stage, keys, columns)
@@ -116,6 +126,8 @@ def upsert_keep_surrogate(
     base = target.agg(F.max(id_col)).first()[0] or 0
     numbered = number_in_key_order(fresh.select(*keys), keys, id_col, int(base))
     inserted = numbered.join(fresh, keys).select(*target.columns)
+    if inserted_partitions:
+        inserted = inserted.repartition(inserted_partitions, *keys)
     return updated.unionByName(inserted)
 
 

@@ -50,13 +50,24 @@ def _run_id() -> str:
 class Warehouse:
     """A versioned Parquet warehouse registered in the session catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "movies"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "movies", fact_buckets: int = 64):
+        """``fact_buckets`` fixes how many hash buckets of (user_id, movie_id)
+        the ratings fact is stored in; size it so a bucket holds a few hundred
+        MB (about 4,000 for 1 TB of ratings). It is part of the table's
+        layout, so changing it means rewriting the fact once."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self.fact_buckets = fact_buckets
         self.fs = FileSystem(spark)
         self._made: set[str] = set()  # folders this object created in this process
 
+    def _bucketed(self, spec: TableSpec) -> bool:
+        """The ratings fact is bucketed on its natural key, so merging a batch
+        into it shuffles only the batch: the published side is read bucket by
+        bucket, already partitioned on the join key."""
+        return spec.merge == "surrogate"
+
     # ------------------------------------------------------------------ paths and commits
     def _q(self, table: str) -> str:
         return f"`{self.namespace}`.`{table}`"
@@ -97,10 +108,25 @@ class Warehouse:
     def _empty_version(self, spec: TableSpec) -> str:
         path = f"{self.root}/tables/{spec.name}/empty"
         if not self.fs.exists(path):
-            self.spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(path)
+            self._write(spec, self.spark.createDataFrame([], spec.schema), path, "empty")
             self._made.add(path)
         return path
 
+    def _write(self, spec: TableSpec, df: DataFrame, path: str, run: str) -> None:
+        if self._bucketed(spec):
+            scratch = f"write_{spec.name}_{run.replace('-', '_')}"
+            (
+                df.write.bucketBy(self.fact_buckets, *spec.key)
+                .sortBy(*spec.key)
+                .format("parquet")
+                .option("path", path)
+                .mode("errorifexists")
+                .saveAsTable(f"{self.namespace}.{scratch}")
+            )
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._q(scratch)}")
+        else:
+            df.write.mode("errorifexists").parquet(path)
+
     def _point(self, spec: TableSpec, location: str) -> None:
         if self.spark.catalog.tableExists(f"{self.namespace}.{spec.name}"):
             current = self._location(spec.name)
@@ -109,7 +135,11 @@ class Warehouse:
                 self.spark.catalog.refreshTable(f"{self.namespace}.{spec.name}")
         else:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-            self.spark.sql(f"CREATE TABLE {self._q(spec.name)} ({cols}) USING parquet LOCATION '{location}'")
+            layout = ""
+            if self._bucketed(spec):
+                keys = ", ".join(f"`{k}`" for k in spec.key)
+                layout = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.fact_buckets} BUCKETS"
+            self.spark.sql(f"CREATE TABLE {self._q(spec.name)} ({cols}) USING parquet{layout} LOCATION '{location}'")
 
     def _location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._q(name)}").collect()
@@ -129,9 +159,14 @@ class Warehouse:
 
     # ------------------------------------------------------------------ writing versions
     def write_version(self, name: str, df: DataFrame, run: str) -> str:
-        """Write a complete new version of a table; it stays invisible until published."""
+        """Write a complete new version of a table; it stays invisible until published.
+
+        The ratings fact is written with the bucketed writer (one file per
+        bucket and task) through a short-lived catalog entry that is dropped
+        right after; dropping it keeps the files.
+        """
         path = f"{self.root}/tables/{name}/{run}"
-        df.write.mode("errorifexists").parquet(path)
+        self._write(TABLES_BY_NAME[name], df, path, run)
         self._made.add(path)
         return path
 
@@ -236,7 +271,9 @@ class Warehouse:
         target = self.table(name).select(*spec.columns)
         stage = stage.select(*spec.staged_columns)
         if spec.merge == "surrogate":
-            return M.upsert_keep_surrogate(target, stage, spec.key, spec.surrogate, spec.update_columns)
+            return M.upsert_keep_surrogate(
+                target, stage, spec.key, spec.surrogate, spec.update_columns, inserted_partitions=self.fact_buckets
+            )
         if spec.merge == "insert_only":
             return M.insert_if_absent(target, stage, spec.key)
         return M.upsert(target, stage, spec.key)
