@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.parsing import literal_records, parse_integer, parse_iso_date, parse_number
+from reelhouse.functions.parsing import genre_records, literal_records, parse_integer, parse_iso_date, parse_number
 from reelhouse.operators import profile as P
 from reelhouse.operators.constraints import ConstraintViolation, key_violations, length_violations, null_counts
 from reelhouse.operators.dedupe import keep_min_per_key
@@ -72,6 +72,18 @@ def genre_literal_rows(metadata: DataFrame) -> DataFrame:
     )
 
 
+def parse_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metadata row's id with its genre list parsed strictly into records."""
+    md = _read(spark, source_dir, "movies_metadata")
+    return md.select("id", genre_records("genres").alias("genre_list"))
+
+
+def flatten_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All rows' Python-literal genre lists joined into one table of records, repeats kept."""
+    md = _read(spark, source_dir, "movies_metadata")
+    return md.select(F.inline(literal_records("genres"))).select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name"))
+
+
 def parse_genres_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Genre lists read as Python literals, one row per record."""
     return genre_literal_rows(_read(spark, source_dir, "movies_metadata"))

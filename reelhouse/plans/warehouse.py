@@ -416,6 +416,43 @@ def quality_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_gate(spark, tables)
 
 
+def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published movies table of a refreshed warehouse, read through the catalog."""
+    wh = open_scratch_warehouse(spark)
+    wh.refresh(*read_refresh_inputs(spark, source_dir))
+    return wh.table("movies")
+
+
+def create_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Creating the tables of a loaded warehouse again keeps its data: row counts
+    after a refresh followed by a second ``create`` from a fresh handle."""
+    wh = open_scratch_warehouse(spark)
+    wh.refresh(*read_refresh_inputs(spark, source_dir))
+    again = Warehouse(spark, wh.root, wh.namespace)
+    again.create()
+    return again.row_counts()
+
+
+def _gate_rules(spark: SparkSession, source_dir: str, rule: str) -> DataFrame:
+    from reelhouse.operators.quality import quality_report, warehouse_rules
+    from reelhouse.plans.inputs import StagedInputs
+
+    s = StagedInputs(spark, source_dir)
+    tables = {"ratings": s.fact, "movies": s.movies, "genre": s.genres, "movie_genre": s.bridge,
+              "date": s.dates, "cpi": s.cpi}
+    return quality_report(spark, tables, [r for r in warehouse_rules() if r.name == rule])
+
+
+def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each of the six staged tables and whether it holds a row."""
+    return _gate_rules(spark, source_dir, "not_empty")
+
+
+def check_expected_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in the four key columns the quality rules expect to be free of them."""
+    return _gate_rules(spark, source_dir, "no_null_key")
+
+
 def _merge_published(spark: SparkSession, targets: Mapping[str, DataFrame], batches: Mapping[str, DataFrame]) -> Warehouse:
     """Publish ``targets`` as a warehouse's first state, then merge ``batches``
     into it and publish the results together in one commit."""
@@ -573,6 +610,11 @@ INCREMENTAL_BATCH_REFRESH_SQL = f"""
 WITH {_RATINGS_MERGE_CTES}, fact AS (SELECT * FROM merged), {_MOVIES_MERGE_CTES}, {_GENRE_MERGE_CTES},
 {_DATE_MERGE_CTES}, {staging.cpi_ctes()} {_COUNTS}"""
 
+TABLE_SCAN_SQL = staging.MOVIE_DIMENSION_LOAD_SQL
+CREATE_TABLES_SQL = WAREHOUSE_REFRESH_SQL
+CHECK_NOT_EMPTY_SQL = f"SELECT * FROM ({QUALITY_GATE_SQL}) WHERE rule = 'not_empty'"
+CHECK_EXPECTED_VALUE_SQL = f"SELECT * FROM ({QUALITY_GATE_SQL}) WHERE rule = 'no_null_key'"
+
 DROP_STAGING_SQL = """
 SELECT table_name FROM (VALUES ('ratings'), ('movies'), ('genre'), ('movie_genre'), ('date'), ('cpi')) t(table_name)"""
 DROP_ALL_TABLES_SQL = DROP_STAGING_SQL

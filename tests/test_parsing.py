@@ -110,3 +110,34 @@ def test_epoch_seconds_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert local == [0, None, None, 853390771]
+
+
+def test_flattened_literal_records_match_python(spark):
+    import ast
+    import os
+
+    import pandas as pd
+
+    from conftest import sf_dir
+    from reelhouse.plans import profiling as P
+
+    path = sf_dir("sf0.01")
+    cells = pd.read_parquet(os.path.join(path, "movies_metadata.parquet"))["genres"]
+    want = []
+    for cell in cells.dropna():
+        try:
+            value = ast.literal_eval(cell)
+        except (ValueError, SyntaxError):
+            continue
+        value = [value] if isinstance(value, dict) else value
+        if isinstance(value, list) and all(isinstance(v, dict) for v in value):
+            for rec in value:
+                gid = rec.get("id") if type(rec.get("id")) is int else None
+                name = rec.get("name") if isinstance(rec.get("name"), str) else None
+                want.append((gid, name))
+    got = [tuple(r) for r in P.flatten_records(spark, path).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    profile = {(r["metric"], r["column_name"]): r["value"] for r in P.source_profile(spark, path).collect()}
+    assert profile[("genre_records", "genres")] == len(want)
+    assert profile[("genre_names", "genres")] == len({n for _, n in want if n is not None})
+    assert profile[("rows", "*")] == len(cells)
