@@ -431,7 +431,7 @@ def user_movie_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return component_sizes(kept.select("user_id", "movie_id"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same rules in SQL
 # Each report stated in DuckDB SQL over the raw export views; tests compare
 # the Spark job with it.
 

@@ -141,7 +141,7 @@ def epoch_millis_to_timestamp(spark: SparkSession, source_dir: str) -> DataFrame
     return raw.select("userId", "movieId", "timestamp", dates.epoch_millis_to_timestamp("timestamp").alias("rated_at"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same rules in SQL
 
 PROJECT_RENAME_SQL = "SELECT userId AS user_id, movieId AS movie_id, rating FROM ratings"
 

@@ -257,7 +257,7 @@ def rating_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same rules in SQL
 # DuckDB statements of the exact reports, over the raw export views.
 
 _RATINGS_COLS = ("userId", "movieId", "rating", "timestamp")

@@ -241,7 +241,7 @@ def price_index_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_staging(price_index_series(read_export_table(spark, source_dir, "price_index")), "cpi")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same rules in SQL
 #
 # The same load rules stated in DuckDB SQL over the raw export views
 # (ratings, rating_updates, movies_metadata, metadata_updates, price_index).

@@ -536,7 +536,7 @@ def _movie_rules():
     return [not_empty("movies"), no_null("movies", "movie_id")]
 
 
-# ---------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------- the same rules in SQL
 # What the refresh and merge jobs publish, stated in DuckDB SQL over the raw
 # export views.
 
