@@ -208,7 +208,7 @@ def write_staging(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, f"stage_{label}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ratings_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -106,9 +106,10 @@ class Warehouse:
             self._point(spec, location)
 
     def _empty_version(self, spec: TableSpec) -> str:
+        """An empty folder: the catalog declares the schema, so no file is needed."""
         path = f"{self.root}/tables/{spec.name}/empty"
         if not self.fs.exists(path):
-            self._write(spec, self.spark.createDataFrame([], spec.schema), path, "empty")
+            self.fs.mkdirs(path)
             self._made.add(path)
         return path
 
@@ -194,9 +195,10 @@ class Warehouse:
         path = f"{self._stage_dir(run)}/{name}"
         df.write.mode("errorifexists").parquet(path)
         self._made.add(self._stage_dir(run))
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._q('stage_' + name)}")
-        self.spark.sql(f"CREATE TABLE {self._q('stage_' + name)} USING parquet LOCATION '{path}'")
-        return self.spark.read.parquet(path)
+        self.spark.sql(f"CREATE TABLE {self._q('stage_' + name)} ({cols}) USING parquet LOCATION '{path}'")
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_staging(self, run: str | None = None) -> list[str]:
         """Drop every ``stage_*`` table (a missing one is not an error) and remove
@@ -311,7 +313,9 @@ class Warehouse:
             for name in TABLE_NAMES:
                 versions[name] = self.write_version(name, self.merge_table(name, staged[name]), run)
                 step(f"merged:{name}")
-            merged = {name: self.spark.read.parquet(path) for name, path in versions.items()}
+            merged = {
+                name: self.spark.read.schema(TABLES_BY_NAME[name].schema).parquet(path) for name, path in versions.items()
+            }
             report = quality_gate(self.spark, merged)
             step("checked")
             self.publish(versions, run)
