@@ -1,9 +1,11 @@
 """Bounded-memory frequency sketch: Misra-Gries heavy hitters.
 
-Each task keeps at most ``k`` counters while it streams its Arrow batches;
-the per-task summaries (``k`` rows each) are merged with one small
-aggregation. Every estimate is a lower bound that misses the true count by at
-most ``N / (k + 1)`` (mergeable summaries, Agarwal et al., PODS 2012).
+Each task keeps at most ``k`` counters while it streams its Arrow batches.
+The per-task summaries (``k`` rows each) are summed per value with one
+aggregation, checkpointed, and cut back to ``k`` counters by subtracting the
+(k+1)-th largest sum; only those ``k + 1`` sums reach the driver. Every
+estimate is a lower bound that misses the true count by at most
+``N / (k + 1)`` (mergeable summaries, Agarwal et al., PODS 2012).
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.session import checkpoint_root
+
 
 def _summarise(key: str, k: int):
     def summarise(batches):
@@ -44,7 +48,8 @@ def misra_gries(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
         [T.StructField(key, T.LongType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
     )
     parts = df.select(F.col(key).cast("long").alias(key)).mapInPandas(_summarise(key, k), schema)
-    merged = parts.groupBy(key).agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).cache()
+    checkpoint_root(df.sparkSession)
+    merged = parts.groupBy(key).agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).checkpoint()
     n = int(merged.filter(F.col(key).isNull()).agg(F.sum("rows")).first()[0] or 0)
     counters = merged.filter(F.col(key).isNotNull()).select(key, "count")
     top = counters.orderBy(F.desc("count")).limit(k + 1).collect()
