@@ -137,7 +137,7 @@ def inflation_report(movies: DataFrame, cpi: DataFrame) -> DataFrame:
         F.col("date_cd").alias("_month"), F.col("consumer_price_index").alias("cpi_at_release")
     )
     funded = movies.filter(F.col("budget") > 0).withColumn("_month", F.trunc("release_date", "month"))
-    joined = funded.join(F.broadcast(at_release), "_month", "left")
+    joined = join_dimension(funded, at_release, "_month", "left")
     at = F.col("cpi_at_release").cast("double")
     return joined.select(
         "movie_id",
