@@ -27,7 +27,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_block_matches_sql(spark, job, sql):
-    path = sf_dir("sf0.01")
+def test_block_matches_sql(spark, job, sql, scale):
+    import os
+
+    path = sf_dir(scale)
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
     assert_same_rows(job(spark, path), path, sql)
