@@ -120,6 +120,31 @@ def collection_report(metadata: DataFrame) -> DataFrame:
     )
 
 
+def collection_members(metadata: DataFrame) -> DataFrame:
+    """``(movie_id, collection_id, collection_name)`` of the surviving metadata rows."""
+    movies = staging.movie_dimension(metadata, carry=("belongs_to_collection",))
+    coll = movies.withColumn("_c", literal_record("belongs_to_collection")).filter(F.col("_c.id").isNotNull())
+    return coll.select("movie_id", F.col("_c.id").alias("collection_id"), F.col("_c.name").alias("collection_name"))
+
+
+def collection_rating_report(kept: DataFrame, members: DataFrame) -> DataFrame:
+    """Valid-rating count and mean per collection, from per-movie partial sums."""
+    per_movie = kept.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    joined = members.join(per_movie, "movie_id")
+    return joined.groupBy("collection_id").agg(
+        F.min("collection_name").alias("collection_name"),
+        F.count(F.lit(1)).alias("rated_movies"),
+        F.sum("_n").alias("rating_count"),
+        (F.sum("_s") / F.sum("_n")).alias("mean_rating"),
+    )
+
+
+def collection_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid ratings of each movie collection: rated movies, rating count and mean."""
+    s = StagedInputs(spark, source_dir)
+    return collection_rating_report(s.kept, collection_members(s.metadata_raw))
+
+
 def collection_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, revenue, audience score and release span of each movie collection."""
     return collection_report(StagedInputs(spark, source_dir).metadata_raw)
@@ -530,6 +555,22 @@ SELECT collection_id, min(collection_name) AS collection_name, count(*) AS movie
        min(release_date) AS first_release, max(release_date) AS last_release
 FROM c WHERE collection_id IS NOT NULL GROUP BY 1"""
 
+COLLECTION_RATING_STATS_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()},
+c AS (SELECT movie_id,
+             TRY_CAST(regexp_extract(belongs_to_collection, '{_COLL_ID}', 1) AS INTEGER) AS collection_id,
+             CASE WHEN regexp_matches(belongs_to_collection, '{_COLL_NAME_SQ}')
+                  THEN regexp_extract(belongs_to_collection, '{_COLL_NAME_SQ}', 1)
+                  WHEN regexp_matches(belongs_to_collection, '{_COLL_NAME_DQ}')
+                  THEN regexp_extract(belongs_to_collection, '{_COLL_NAME_DQ}', 1) END AS collection_name
+      FROM movies_raw
+      WHERE regexp_full_match(belongs_to_collection, '\\s*\\{{.*\\}}\\s*')
+        AND regexp_matches(belongs_to_collection, '{_COLL_ID}')),
+pm AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM kept GROUP BY 1)
+SELECT c.collection_id, min(c.collection_name) AS collection_name, count(*) AS rated_movies,
+       CAST(sum(pm.n) AS BIGINT) AS rating_count, sum(pm.s) / sum(pm.n) AS mean_rating
+FROM c JOIN pm ON pm.movie_id = c.movie_id WHERE c.collection_id IS NOT NULL GROUP BY 1"""
+
 RELEASE_MONTH_SEASONALITY_SQL = f"""
 WITH {staging.movies_ctes()}
 SELECT CAST(month(release_date) AS INTEGER) AS release_month, count(*) AS movie_count,
