@@ -421,6 +421,28 @@ def ratings_by_release_age(spark: SparkSession, source_dir: str) -> DataFrame:
     return release_age_report(s.kept, s.movies)
 
 
+def velocity_report(kept: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per movie: valid ratings dated in its first 30 days after release and in
+    the following 365 days, and the first month's share of both."""
+    dated = kept.withColumn("_at", rating_instant("timestamp")).filter(F.col("_at").isNotNull())
+    per_day = dated.groupBy("movie_id", utc_date("_at").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_day.join(movies.select("movie_id", "release_date"), "movie_id")
+    age = F.datediff("_day", "release_date")
+    early = F.sum(F.when(age.between(0, 29), F.col("_n")).otherwise(0))
+    later = F.sum(F.when(age.between(30, 394), F.col("_n")).otherwise(0))
+    out = joined.groupBy("movie_id").agg(early.alias("first_month"), later.alias("following_year"))
+    out = out.filter((F.col("first_month") + F.col("following_year")) > 0)
+    return out.withColumn(
+        "first_month_share", F.col("first_month") / (F.col("first_month") + F.col("following_year"))
+    )
+
+
+def rating_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How quickly each movie's audience arrives after release."""
+    s = StagedInputs(spark, source_dir)
+    return velocity_report(s.kept, s.movies)
+
+
 def first_last(ratings: DataFrame) -> DataFrame:
     events = ratings.withColumn("_at", rating_instant("timestamp")).filter(F.col("_at").isNotNull())
     per_user = events.groupBy("userId").agg(
@@ -639,6 +661,17 @@ dated AS (SELECT movie_id, rating, year({_utc_date_sql('ts')}) AS y FROM kept)
 SELECT CAST(d.y - year(m.release_date) AS INTEGER) AS age_years, count(*) AS rating_count, avg(d.rating) AS mean_rating
 FROM dated d JOIN movies m ON m.movie_id = d.movie_id WHERE d.y BETWEEN 1995 AND 2019 GROUP BY 1"""
 
+RATING_VELOCITY_SQL = f"""
+WITH {staging.kept_ctes()}, {staging.movies_ctes()},
+dated AS (SELECT k.movie_id, {_utc_date_sql('k.ts')} AS d, m.release_date FROM kept k JOIN movies m ON m.movie_id = k.movie_id),
+aged AS (SELECT movie_id, date_diff('day', release_date, d) AS age FROM dated WHERE year(d) BETWEEN 1995 AND 2019),
+out AS (SELECT movie_id, count(*) FILTER (WHERE age BETWEEN 0 AND 29) AS first_month,
+               count(*) FILTER (WHERE age BETWEEN 30 AND 394) AS following_year
+        FROM aged GROUP BY 1)
+SELECT movie_id, first_month, following_year,
+       CAST(first_month AS DOUBLE) / (first_month + following_year) AS first_month_share
+FROM out WHERE first_month + following_year > 0"""
+
 GENRE_COOCCURRENCE_SQL = f"""
 WITH {staging.movies_ctes()}, {staging.genre_ctes()},
 lb AS (SELECT b.* FROM bridge b WHERE EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = b.movie_id))
