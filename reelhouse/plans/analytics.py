@@ -443,6 +443,33 @@ def rating_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return velocity_report(s.kept, s.movies)
 
 
+def cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Users grouped by the calendar month (UTC) of their first valid rating,
+    with how many rated again exactly 3, 6 and 12 months later."""
+    valid = ratings.filter(staging.valid_rating("rating")).withColumn("_at", rating_instant("timestamp"))
+    active = valid.filter(F.col("_at").isNotNull()).select(
+        "userId", F.trunc(utc_date("_at"), "month").alias("_month")
+    ).distinct()
+    first = active.groupBy("userId").agg(F.min("_month").alias("cohort_month"))
+    lagged = active.join(first, "userId").withColumn("_lag", F.months_between("_month", "cohort_month").cast("int"))
+    per_user = lagged.groupBy("userId", "cohort_month").agg(
+        *[F.max((F.col("_lag") == k).cast("int")).alias(f"_r{k}") for k in (3, 6, 12)]
+    )
+    out = per_user.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("users"), *[F.sum(f"_r{k}").alias(f"retained_{k}") for k in (3, 6, 12)]
+    )
+    return out.select(
+        "cohort_month", "users",
+        *[F.col(f"retained_{k}").cast("bigint").alias(f"retained_{k}") for k in (3, 6, 12)],
+        *[(F.col(f"retained_{k}") / F.col("users")).alias(f"share_{k}") for k in (3, 6, 12)],
+    )
+
+
+def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly user cohorts and the share still rating 3, 6 and 12 months on."""
+    return cohort_retention(StagedInputs(spark, source_dir).ratings_raw)
+
+
 def first_last(ratings: DataFrame) -> DataFrame:
     events = ratings.withColumn("_at", rating_instant("timestamp")).filter(F.col("_at").isNotNull())
     per_user = events.groupBy("userId").agg(
@@ -672,6 +699,21 @@ SELECT movie_id, first_month, following_year,
        CAST(first_month AS DOUBLE) / (first_month + following_year) AS first_month_share
 FROM out WHERE first_month + following_year > 0"""
 
+USER_COHORT_RETENTION_SQL = f"""
+WITH ev AS (SELECT userId, {_utc_date_sql('"timestamp"')} AS d FROM ratings
+            WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0),
+active AS (SELECT DISTINCT userId, CAST(date_trunc('month', d) AS DATE) AS m FROM ev WHERE year(d) BETWEEN 1995 AND 2019),
+first AS (SELECT userId, min(m) AS cohort_month FROM active GROUP BY 1),
+lagged AS (SELECT a.userId, f.cohort_month, date_diff('month', f.cohort_month, a.m) AS lag
+           FROM active a JOIN first f ON f.userId = a.userId),
+per_user AS (SELECT userId, cohort_month, max(CASE WHEN lag = 3 THEN 1 ELSE 0 END) AS r3,
+                    max(CASE WHEN lag = 6 THEN 1 ELSE 0 END) AS r6, max(CASE WHEN lag = 12 THEN 1 ELSE 0 END) AS r12
+             FROM lagged GROUP BY 1, 2)
+SELECT cohort_month, count(*) AS users, CAST(sum(r3) AS BIGINT) AS retained_3, CAST(sum(r6) AS BIGINT) AS retained_6,
+       CAST(sum(r12) AS BIGINT) AS retained_12, sum(r3) / count(*) AS share_3, sum(r6) / count(*) AS share_6,
+       sum(r12) / count(*) AS share_12
+FROM per_user GROUP BY 1"""
+
 GENRE_COOCCURRENCE_SQL = f"""
 WITH {staging.movies_ctes()}, {staging.genre_ctes()},
 lb AS (SELECT b.* FROM bridge b WHERE EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = b.movie_id))
