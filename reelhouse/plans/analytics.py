@@ -108,8 +108,7 @@ def genre_return_on_budget(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def collection_report(metadata: DataFrame) -> DataFrame:
     """Per collection named in the surviving metadata rows: size, revenue, score, span."""
-    movies = staging.movie_dimension(metadata, carry=("belongs_to_collection",))
-    coll = movies.withColumn("_c", literal_record("belongs_to_collection")).filter(F.col("_c.id").isNotNull())
+    coll = _collection_rows(metadata)
     return coll.groupBy(F.col("_c.id").alias("collection_id")).agg(
         F.min("_c.name").alias("collection_name"),
         F.count(F.lit(1)).alias("movie_count"),
@@ -120,10 +119,15 @@ def collection_report(metadata: DataFrame) -> DataFrame:
     )
 
 
+def _collection_rows(metadata: DataFrame) -> DataFrame:
+    """Surviving movie rows that name a collection, with the parsed record in ``_c``."""
+    movies = staging.movie_dimension(metadata, carry=("belongs_to_collection",))
+    return movies.withColumn("_c", literal_record("belongs_to_collection")).filter(F.col("_c.id").isNotNull())
+
+
 def collection_members(metadata: DataFrame) -> DataFrame:
     """``(movie_id, collection_id, collection_name)`` of the surviving metadata rows."""
-    movies = staging.movie_dimension(metadata, carry=("belongs_to_collection",))
-    coll = movies.withColumn("_c", literal_record("belongs_to_collection")).filter(F.col("_c.id").isNotNull())
+    coll = _collection_rows(metadata)
     return coll.select("movie_id", F.col("_c.id").alias("collection_id"), F.col("_c.name").alias("collection_name"))
 
 
