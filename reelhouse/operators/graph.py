@@ -1,11 +1,12 @@
-"""Connected components of a bipartite graph by iterated min-label propagation.
-
-Users start labelled with their own id. Each round, every movie takes the
-smallest label among its users, and every user the smallest label among its
-movies (or keeps its own). Rounds repeat until no label changes; a
-component's label is then its smallest user id. Each round is two
-aggregations over the edges (map-side combined, so a movie with millions of
-raters costs one partial row per task) and is checkpointed to cut lineage.
+"""Connected components of a graph held as an edge table.
+
+Every node points to a node of its component with a smaller or equal id, at
+first to itself. Each round, an edge lets a node and the node it points to move
+to the smallest id that the other end has reached in two steps. Pointers halve
+their way to the root, so the rounds grow with the logarithm of a component's
+diameter. Rounds repeat until nothing changes. Each is checkpointed to cut
+lineage, and its joins are plain shuffle joins, so adaptive execution splits a
+node with very many edges.
 """
 
 from __future__ import annotations
@@ -16,32 +17,59 @@ from pyspark.sql import functions as F
 from reelhouse.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, DataFrame]:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (``src``, ``dst``: long).
+
+    The component is its smallest node. Directions, repeated edges and self
+    loops do not matter; rows with a null end are left out.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).dropna()
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    points = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("parent")).checkpoint()
+    state = None
+    while True:
+        above = points.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
+        two_up = points.join(above, "parent")
+        reached = (
+            both.join(two_up.select(F.col("node").alias("dst"), "grand"), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("grand").alias("seen"))
+        )
+        moves = two_up.join(reached, "node").select(
+            F.inline(
+                F.array(
+                    F.struct("node", F.least("parent", "grand", "seen").alias("parent")),
+                    F.struct(F.col("parent").alias("node"), F.least("grand", "seen").alias("parent")),
+                )
+            )
+        )
+        points = moves.groupBy("node").agg(F.min("parent").alias("parent")).checkpoint()
+        # Pointers only ever move down, so an unchanged total means that none moved.
+        total = points.agg(F.sum(F.col("parent").cast("decimal(38,0)"))).first()[0]
+        if total == state:
+            return points.select("node", F.col("parent").alias("component"))
+        state = total
+
+
+def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every user and movie of ``edges`` (``user_id``, ``movie_id``).
 
     Returns ``(user_labels, movie_labels)`` with a ``component`` column holding
     the smallest user id of the node's component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select("user_id", "movie_id").distinct().checkpoint()
-    users = e.select("user_id").distinct().withColumn("component", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        movies = e.join(users, "user_id").groupBy("movie_id").agg(F.min("component").alias("component"))
-        reached = e.join(movies, "movie_id").groupBy("user_id").agg(F.min("component").alias("_via"))
-        nxt = (
-            users.join(reached, "user_id", "left")
-            .select("user_id", F.least("component", F.coalesce("_via", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = nxt.join(users.withColumnRenamed("component", "_old"), "user_id").filter(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        users = nxt
-        if not changed:
-            break
-    movies = e.join(users, "user_id").groupBy("movie_id").agg(F.min("component").alias("component"))
-    return users, movies
+    # Users take even and movies odd numbers of one id space.
+    labels = connected_components(
+        edges.select((2 * F.col("user_id").cast("long")).alias("src"), (2 * F.col("movie_id").cast("long") + 1).alias("dst"))
+    )
+    is_user = F.pmod("node", F.lit(2)) == 0
+    users = labels.filter(is_user).select("component", F.expr("node div 2").alias("user_id"))
+    smallest = users.groupBy("component").agg(F.min("user_id").alias("user"))
+    movies = labels.filter(~is_user).select("component", F.expr("(node - 1) div 2").alias("movie_id"))
+    return (
+        users.join(smallest, "component").select("user_id", F.col("user").alias("component")),
+        movies.join(smallest, "component").select("movie_id", F.col("user").alias("component")),
+    )
 
 
 def component_sizes(edges: DataFrame) -> DataFrame:
