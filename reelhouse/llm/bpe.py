@@ -6,10 +6,11 @@ apart when their joined bytes are encoded alone. So the encoding of a word's
 prefix is fixed by its last token, and that token is the only one that ends the
 prefix and stands next to the last token of what comes before it.
 
-The distinct words of a batch are sorted, which is the depth-first order of
+The distinct new words of a batch are sorted, which is the depth-first order of
 their trie. Going from one word to the next keeps the last tokens of the prefix
 that both share and finds them for the new letters only; the encoding of a word
-is read back from its end. Encoded words are kept for the texts that follow.
+is read back from its end. Encoded words are kept by their hash for the texts
+that follow, and texts are put together from them with numpy.
 
 Results equal those of the public ``tokenizers`` library for byte-level BPE
 files, special tokens inside a text included. Null texts count as empty.
@@ -28,14 +29,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.labelled import read_table
+from reelhouse.llm.words import SLICE_BYTES, TextSlice, slices
 
 # How byte-level BPE files split a text before merging: contractions, words, numbers, other signs, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 200_000
+# Words and pairs of tokens that a worker remembers; beyond them it starts afresh.
+KEPT_WORDS = 3_000_000
 KEPT_PAIRS = 1_000_000
-TEXTS_AT_ONCE = 1_000_000
 ROUND_TRIP = "ids array<int>, text string"
 
+_OTHER, _LETTER, _DIGIT, _SPACE = range(4)
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that a vocabulary file writes for each byte value.
@@ -48,6 +52,23 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each byte, and the bytes whose kind depends on more than themselves.
+
+    Latin letters take two bytes, the first from C3 to C9; both count as letters.
+    """
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[[*range(65, 91), *range(97, 123), *range(128, 256)]] = _LETTER
+    kinds[48:58] = _DIGIT
+    kinds[[9, 10, 11, 12, 13, 32]] = _SPACE
+    unclear = np.zeros(256, bool)
+    unclear[[*range(28, 32), 0xC2, *range(0xCA, 256)]] = True
+    return kinds, unclear
+
+
+_KINDS, _UNCLEAR = _byte_kinds()
+
+
 class Codec:
     """Encodes and decodes texts with one vocabulary."""
 
@@ -58,99 +79,181 @@ class Codec:
         model = spec["model"]
         self.ids = {raw(token): number for token, number in model["vocab"].items()}
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(merges)}
+        self.ranks, self.halves = {}, {}
+        for rank, (a, b) in enumerate(merges):
+            pair = self.ids[raw(a)], self.ids[raw(b)]
+            self.ranks[pair] = rank
+            self.halves.setdefault(self.ids[raw(a + b)], (*pair, rank))
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
-        self.longest = max(map(len, self.ids))
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        # Tokens that merging never yields, since some of their letters would join otherwise.
+        self.usable = {token: n for token, n in self.ids.items() if n not in self.halves or self._stay_apart(*self.halves[n])}
+        self.longest = max(map(len, self.usable))
+        self.apart: dict[int, bool] = {}
         table = {number: token for token, number in self.ids.items()}
         table |= {number: content.encode() for content, number in self.special.items()}
         pieces = [table.get(i, b"") for i in range(max(table) + 1)]
         self.lengths = np.array([len(p) for p in pieces], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.flat = np.frombuffer(b"".join(pieces), np.uint8)
-
-    def _merge(self, text: bytes) -> list[bytes]:
-        """Plain byte-pair merging; used on two tokens at a time."""
-        parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _stay_apart(self, left: bytes, right: bytes) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= KEPT_PAIRS:
-                self.apart.clear()
-            known = self.apart[left, right] = self._merge(left + right) == ([left, right] if left else [right])
-        return known
-
-    def _last_token(self, word: bytes, end: int, last: list[bytes]) -> bytes:
-        """The token that ends the encoding of ``word[:end]``; ``last`` has those of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end]
-            if token in self.ids and self._stay_apart(last[start], token):
-                return token
-        raise ValueError(f"the vocabulary cannot encode {word[:end]!r}")
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode words in the order of their trie and keep their ids as packed integers."""
-        if len(self.words) + len(words) > KEPT_WORDS:
-            self.words.clear()
-        before, last = b"", [b""]
-        for word, text in sorted((w.encode(), w) for w in words):
-            shared = len(os.path.commonprefix([before, word]))
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_token(word, end, last))
-            found, end = [], len(word)
-            while end:
-                found.append(self.ids[last[end]])
-                end -= len(last[end])
-            self.words[text] = np.array(found[::-1], np.int32).tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
+        """Drop all known words but the special tokens, which no ordinary word equals."""
+        contents = pa.array(list(self.special), pa.string())
+        hashes = [part.hashes(part.offsets[:-1], part.offsets[1:]) for part in slices(contents)]
+        self.known = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        self.first = np.arange(len(self.known))
+        self.count = np.ones(len(self.known), np.int64)
+        self.tokens = np.array(list(self.special.values()), np.int32)
+        order = np.argsort(self.known)
+        self.known, self.first, self.count = self.known[order], self.first[order], self.count[order]
+
+    def _stay_apart(self, left: int, right: int, before: int = 1 << 60) -> bool:
+        """Whether no letters of two neighbouring tokens merge across their border before the rank ``before``.
+
+        Going back in time, the token merged last falls into its halves; of these
+        the one at the border remains. A merge across the border happens if its
+        rank comes before those of the merges that take either side away.
+        """
+        left_gone, right_gone = before, before
+        while True:
+            rank = self.ranks.get((left, right))
+            if rank is not None and rank < left_gone and (rank <= right_gone if right_gone < before else rank < before):
+                return False
+            of_left, of_right = self.halves.get(left), self.halves.get(right)
+            if of_left and (not of_right or of_left[2] >= of_right[2]):
+                left, left_gone = of_left[1], of_left[2]
+            elif of_right:
+                right, right_gone = of_right[0], of_right[2]
+            else:
+                return True
+
+    def _learn(self, words: list[bytes]) -> tuple[list[int], list[int]]:
+        """Encode sorted distinct words, depth first along their trie; how many ids each has, and all ids."""
+        usable, apart, longest = self.usable, self.apart, self.longest
+        counts, ids = [], []
+        before, last, begin = b"", [-1], [0]
+        for word in words:
+            size, shared = len(word), 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :], begin[shared + 1 :]
+            for end in range(shared + 1, size + 1):
+                for start in range(end - longest if end > longest else 0, end):
+                    token = usable.get(word[start:end])
+                    if token is None:
+                        continue
+                    if start:
+                        pair = last[start] << 32 | token
+                        fits = apart.get(pair)
+                        if fits is None:
+                            if len(apart) >= KEPT_PAIRS:
+                                apart.clear()
+                            fits = apart[pair] = self._stay_apart(last[start], token)
+                        if not fits:
+                            continue
+                    last.append(token)
+                    begin.append(start)
+                    break
+                else:
+                    raise ValueError(f"the vocabulary cannot encode {word[:end]!r}")
+            found = []
+            while size:
+                found.append(last[size])
+                size = begin[size]
+            counts.append(len(found))
+            ids += reversed(found)
             before = word
-
-    def _encode_some(self, texts: list[str]) -> list[bytes]:
-        split = [self.split.findall(t) for t in texts]
-        known = self.words
-        new = {w for words in split for w in words} - known.keys()
-        if new:
-            self._learn(new)
-            if any(w not in known for words in split for w in words):
-                self._learn({w for words in split for w in words})
-        return [b"".join([known[w] for w in words]) for words in split]
-
-    def _encode_special(self, text: str) -> bytes:
-        """A text that holds special tokens: each becomes its own id."""
-        marks = self.split_special.findall(text)
-        between = self._encode_some(self.split_special.split(text))
-        ids = [np.array([self.special[m]], np.int32).tobytes() for m in marks] + [b""]
-        return b"".join(part + mark for part, mark in zip(between, ids, strict=True))
+        return counts, ids
+
+    def _borders(self, part: TextSlice) -> np.ndarray:
+        """Where the words of a slice start, for every text by rules on neighbouring bytes.
+
+        Texts with signs whose kind the bytes alone don't tell are split by the
+        pattern itself.
+        """
+        data, n = part.data, len(part.data)
+        kind = _KINDS[data]
+        border = np.zeros(n + 3, bool)
+        border[1:n] = kind[1:] != kind[:-1]
+        text_start = np.zeros(n + 3, bool)
+        text_start[part.offsets] = True
+        after_space = np.flatnonzero((kind[1:] != _SPACE) & (kind[:-1] == _SPACE) & ~text_start[1:n]) + 1
+        border[after_space - 1] = True
+        border[after_space] = data[after_space - 1] != 32
+        border |= text_start
+        quote = np.flatnonzero((data == 39) & border[:n])
+        if len(quote):
+            following = np.zeros(n + 3, np.uint8)
+            following[:n] = data
+            one, two = following[quote + 1], following[quote + 2]
+            short = np.isin(one, list(b"stmd")) & ~text_start[quote + 1]
+            long = (((one == 114) | (one == 118)) & (two == 101) | (one == 108) & (two == 108)) & ~text_start[quote + 1] & ~text_start[quote + 2]
+            for chosen, length in ((quote[short], 2), (quote[long], 3)):
+                border[chosen + 1] = False
+                border[chosen + length] = True
+        unclear = _UNCLEAR[data]
+        unclear[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+        texts = part.per_text(unclear) > 0
+        for special in self.special:
+            texts |= self._holding(part, special.encode())
+        for i in np.flatnonzero(texts):
+            low, high = part.offsets[i], part.offsets[i + 1]
+            text = data[low:high].tobytes().decode()
+            words, at = [], 0
+            for mark in self.split_special.finditer(text):
+                words += [*self.split.findall(text[at : mark.start()]), mark[0]]
+                at = mark.end()
+            words += self.split.findall(text[at:])
+            border[low:high] = False
+            border[low + np.cumsum([0, *(len(w.encode()) for w in words)])[:-1].astype(np.int64)] = True
+        return np.flatnonzero(border[:n])
+
+    @staticmethod
+    def _holding(part: TextSlice, mark: bytes) -> np.ndarray:
+        """Which texts of a slice hold ``mark``."""
+        whole, found, at = part.data.tobytes(), np.zeros(part.rows, bool), -1
+        while (at := whole.find(mark, at + 1)) >= 0:
+            found[np.searchsorted(part.offsets, at, "right") - 1] = True
+        return found
+
+    def _encode_slice(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a slice in a row, and how many each text has."""
+        starts = self._borders(part)
+        ends = np.append(starts[1:], len(part.data))[: len(starts)]
+        hashes = part.hashes(starts, ends)
+        distinct, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) + len(distinct) > KEPT_WORDS:
+            self._forget()
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
+            whole = part.data.tobytes()
+            words = sorted((whole[starts[i] : ends[i]], n) for n, i in zip(new.tolist(), example[new].tolist()))
+            counts, ids = self._learn([w for w, _ in words])
+            order = np.argsort([n for _, n in words])
+            counts = np.array(counts, np.int64)
+            first = len(self.tokens) + np.cumsum(counts) - counts
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.first = np.insert(self.first, at[new], first[order])
+            self.count = np.insert(self.count, at[new], counts[order])
+            self.tokens = np.concatenate([self.tokens, np.array(ids, np.int32)])
+            at = np.searchsorted(self.known, distinct)
+        counts, firsts = self.count[at][word], self.first[at][word]
+        ends = np.cumsum(counts)
+        ids = self.tokens[np.repeat(firsts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(np.append(0, ends)[np.searchsorted(starts, part.offsets)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of every text."""
-        out: list[bytes] = []
-        waiting, size = [], 0
-        values = texts.fill_null("")
-        for i in range(len(values)):
-            text = values[i].as_py()
-            if self.special and self.split_special.search(text):
-                out += self._encode_some(waiting) + [self._encode_special(text)]
-                waiting, size = [], 0
-                continue
-            waiting.append(text)
-            size += len(text)
-            if size >= TEXTS_AT_ONCE:
-                out += self._encode_some(waiting)
-                waiting, size = [], 0
-        out += self._encode_some(waiting)
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in out])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(out), np.int32)))
+        parts = [self._encode_slice(part) for part in slices(texts, 2 * SLICE_BYTES)]
+        sizes = np.concatenate([np.zeros(1, np.int64), *(sizes for _, sizes in parts)])
+        ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.array(ids))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of every list of ids; bytes that are no UTF-8 become the replacement character."""
