@@ -89,7 +89,8 @@ class Codec:
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         # Tokens that merging never yields, since some of their letters would join otherwise.
         self.usable = {token: n for token, n in self.ids.items() if n not in self.halves or self._stay_apart(*self.halves[n])}
-        self.longest = max(map(len, self.usable))
+        self.beginnings = {token[:i] for token in self.usable for i in range(len(token) + 1)}
+        self.states: dict[bytes, tuple[bytes, dict, tuple]] = {}
         self.apart: dict[int, bool] = {}
         table = {number: token for token, number in self.ids.items()}
         table |= {number: content.encode() for content, number in self.special.items()}
@@ -130,23 +131,37 @@ class Codec:
             else:
                 return True
 
+    def _state(self, text: bytes) -> tuple[bytes, dict, tuple]:
+        """The longest end of ``text`` that begins some token, where reading on leads, and the tokens that end here."""
+        while text not in self.beginnings:
+            text = text[1:]
+        state = self.states.get(text)
+        if state is None:
+            ends = tuple((len(text) - i, self.usable[text[i:]]) for i in range(len(text)) if text[i:] in self.usable)
+            state = self.states[text] = (text, {}, ends)
+        return state
+
     def _learn(self, words: list[bytes]) -> tuple[list[int], list[int]]:
         """Encode sorted distinct words, depth first along their trie; how many ids each has, and all ids."""
-        usable, apart, longest = self.usable, self.apart, self.longest
+        apart = self.apart
         counts, ids = [], []
-        before, last, begin = b"", [-1], [0]
+        before, last, begin, path = b"", [-1], [0], [self._state(b"")]
         for word in words:
             size, shared = len(word), 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], begin[shared + 1 :]
+            del last[shared + 1 :], begin[shared + 1 :], path[shared + 1 :]
+            state = path[shared]
             for end in range(shared + 1, size + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    token = usable.get(word[start:end])
-                    if token is None:
-                        continue
+                letter = word[end - 1]
+                onward = state[1].get(letter)
+                if onward is None:
+                    onward = state[1][letter] = self._state(state[0] + word[end - 1 : end])
+                state = onward
+                for length, token in state[2]:
+                    start = end - length
                     if start:
                         pair = last[start] << 32 | token
                         fits = apart.get(pair)
@@ -158,6 +173,7 @@ class Codec:
                             continue
                     last.append(token)
                     begin.append(start)
+                    path.append(state)
                     break
                 else:
                     raise ValueError(f"the vocabulary cannot encode {word[:end]!r}")
@@ -166,7 +182,8 @@ class Codec:
                 found.append(last[size])
                 size = begin[size]
             counts.append(len(found))
-            ids += reversed(found)
+            found.reverse()
+            ids += found
             before = word
         return counts, ids
 
