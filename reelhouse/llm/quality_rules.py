@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.labelled import label_sample, read_table
-from reelhouse.llm.words import WORD_BYTES, byte_table, mix, rows_of, shingle_hashes, slices
+from reelhouse.llm.words import WORD_BYTES, byte_table, repeats, rows_of, shingle_hashes, slices
 from reelhouse.session import checkpoint_root
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_distinct"]
@@ -32,18 +32,6 @@ _UPPER = byte_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _MARKS = byte_table(b"!?.,;:\"'()[]{}-_/\\")
 
 
-def _repeats(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flags of the values that a text holds twice or more, and of those equal to an earlier one."""
-    both = mix(keys ^ (rows.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))
-    order = np.argsort(both, kind="stable")
-    same = both[order][1:] == both[order][:-1]
-    often, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    later[order[1:][same]] = True
-    often[order[1:][same]] = True
-    often[order[:-1][same]] = True
-    return often, later
-
-
 def count_text(texts: pa.Array) -> pa.Array:
     """The counts named in ``COUNTS`` for every text of an Arrow column."""
     out = {name: np.zeros(len(texts), np.int64) for name in COUNTS}
@@ -58,14 +46,14 @@ def count_text(texts: pa.Array) -> pa.Array:
         out["n_symbols"][at] = part.per_text(_SYMBOLS[part.data])
         out["n_upper"][at] = part.per_text(_UPPER[part.data])
         out["n_marks"][at] = part.per_text(_MARKS[part.data])
-        out["n_distinct"][at] = count(of_word[~_repeats(words, of_word)[1]])
+        out["n_distinct"][at] = count(of_word[~repeats(words, of_word)[1]])
         line_starts, line_ends, first_line = part.spans(part.data != 10)
         has_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
         lines, of_line = part.hashes(line_starts[has_word], line_ends[has_word]), rows_of(first_line)[has_word]
         out["n_lines"][at] = count(of_line)
-        out["n_dup_lines"][at] = count(of_line[_repeats(lines, of_line)[1]])
+        out["n_dup_lines"][at] = count(of_line[repeats(lines, of_line)[1]])
         triples, first_triple = shingle_hashes(words, first, 3)
-        often = np.flatnonzero(_repeats(triples, rows_of(first_triple))[0])
+        often = np.flatnonzero(repeats(triples, rows_of(first_triple))[0])
         begin = often + np.repeat(first[:-1] - first_triple[:-1], np.diff(first_triple))[often]
         repeated = np.zeros(len(words), bool)
         for i in range(3):

@@ -122,6 +122,18 @@ def rows_of(first: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
+def repeats(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the values that a row holds twice or more, and of those equal to an earlier one."""
+    both = mix(keys ^ (rows.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))
+    order = np.argsort(both, kind="stable")
+    same = both[order][1:] == both[order][:-1]
+    often, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    later[order[1:][same]] = True
+    often[order[1:][same]] = True
+    often[order[:-1][same]] = True
+    return often, later
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``n`` words inside a text, and each text's first run.
 
