@@ -205,6 +205,29 @@ def _links(neighbourhoods: DataFrame, shingles: DataFrame, similarity: float) ->
     return pairs.groupBy("area", "a", "b").applyInArrow(_verify(similarity), "node long, reached long, links long")
 
 
+def _classes(documents: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The node of every row, and for every node its class (``first``: its smallest id and that row's key) and counts."""
+    checkpoint_root(documents.sparkSession)
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    sketched = keyed.select("doc_id", "key", text_sketch("text", similarity, recall).alias("s")).select("doc_id", "key", "s.*").checkpoint()
+    texts = sketched.groupBy("node").agg(
+        F.min(F.struct("doc_id", "key")).alias("from"), F.first("size").alias("size"), F.first("bands").alias("bands"),
+        F.count(F.lit(1)).alias("rows"),
+    ).checkpoint()
+    areas = _neighbourhoods(texts).checkpoint()
+    wanted = areas.join(texts, "node").select(F.col("from.key").alias("key"))
+    source = keyed.join(wanted, "key").dropDuplicates(["key"])
+    shingles = source.select(text_shingles("text").alias("s")).select("s.*")
+    links = _links(areas, shingles, similarity).checkpoint()
+    components = connected_components(links.select(F.col("node").alias("src"), F.col("reached").alias("dst")))
+    linked = components.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+    labelled = texts.select("node", "rows", "from").join(linked, "node", "left").select(
+        "node", "rows", "from", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("n_links")
+    )
+    first = labelled.groupBy("component").agg(F.min("from").alias("first"))
+    return sketched.select("doc_id", "node"), labelled.join(first, "component").select("node", "rows", "n_links", "first")
+
+
 def similar_groups(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One row per document: its class, its links and its copies.
 
@@ -213,31 +236,23 @@ def similar_groups(documents: DataFrame, similarity: float = 0.8, recall: float
     ``n_copies`` the other documents with the same shingles. Repeated rows count
     as copies; columns other than ``doc_id`` and ``text`` are not read.
     """
-    checkpoint_root(documents.sparkSession)
-    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    sketched = keyed.select("doc_id", "text_hash", text_sketch("text", similarity, recall).alias("s"))
-    sketched = sketched.select("doc_id", "text_hash", "s.*").checkpoint()
-    texts = sketched.groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("from"), F.first("size").alias("size"), F.first("bands").alias("bands"),
-        F.count(F.lit(1)).alias("rows"),
-    ).checkpoint()
-    areas = _neighbourhoods(texts).checkpoint()
-    wanted = areas.join(texts, "node").select(F.col("from.doc_id").alias("w_id"), F.col("from.text_hash").alias("w_hash"))
-    source = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("w_id")) & (F.col("text_hash") == F.col("w_hash")))
-    shingles = source.dropDuplicates(["doc_id", "text_hash"]).select(text_shingles("text").alias("s")).select("s.*")
-    links = _links(areas, shingles, similarity).checkpoint()
-    classes = connected_components(links.select(F.col("node").alias("src"), F.col("reached").alias("dst")))
-    linked = classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
-    labelled = texts.select("node", "rows", F.col("from.doc_id").alias("doc_id")).join(linked, "node", "left").select(
-        "node", "rows", "doc_id", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("n_links")
-    )
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    per_text = labelled.drop("doc_id").join(smallest, "component")
-    return sketched.select("doc_id", "node").join(per_text, "node").select(
-        "doc_id", "class_id", "n_links", (F.col("rows") - 1).alias("n_copies")
+    rows, classes = _classes(documents, similarity, recall)
+    return rows.join(classes, "node").select(
+        "doc_id", F.col("first.doc_id").alias("class_id"), "n_links", (F.col("rows") - 1).alias("n_copies")
     )
 
 
+def keep_one_of_each(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """The documents without copies and near copies: of each class the row with the smallest id stays.
+
+    All columns are kept. Of rows with equal id and text one stays.
+    """
+    _, classes = _classes(documents, similarity, recall)
+    chosen = classes.select(F.col("first.key").alias("_key")).distinct()
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text")).join(chosen, "_key")
+    return keyed.dropDuplicates(["_key"]).select(*documents.columns)
+
+
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents are copies or near copies of each other."""
     return similar_groups(read_table(spark, source_dir, "documents"))
