@@ -34,8 +34,8 @@ from reelhouse.llm.words import SLICE_BYTES, TextSlice, slices
 # How byte-level BPE files split a text before merging: contractions, words, numbers, other signs, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words and pairs of tokens that a worker remembers; beyond them it starts afresh.
-KEPT_WORDS = 3_000_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 1_500_000
+KEPT_PAIRS = 300_000
 ROUND_TRIP = "ids array<int>, text string"
 
 _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
