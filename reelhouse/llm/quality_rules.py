@@ -136,6 +136,13 @@ def _worth(rule: Rule, rows: pd.DataFrame, bad: np.ndarray) -> float:
     return float((inside & bad).sum() - (inside & ~bad).sum()) / max(int(inside.sum()), 1)
 
 
+def _cuts(values: np.ndarray, bad: np.ndarray, count: int) -> np.ndarray:
+    """Thresholds halfway between neighbouring quantiles of both labels, so that a gap between them is cut in its middle."""
+    places = np.linspace(0, 1, count)
+    marks = np.unique(np.concatenate([np.quantile(values[side], places) for side in (bad, ~bad) if side.any()]))
+    return (marks[1:] + marks[:-1]) / 2
+
+
 def learn_rules(rows: pd.DataFrame, max_rules: int = 16, max_conditions: int = 4, cuts: int = 48) -> list[Rule]:
     """Rules that reject a text, learned from measures with a 0/1 ``label`` (1: good).
 
@@ -153,7 +160,7 @@ def learn_rules(rows: pd.DataFrame, max_rules: int = 16, max_conditions: int = 4
         candidates = [
             Condition(name, above, float(cut))
             for name in names
-            for cut in np.unique(np.quantile(grow.loc[bad_grow, name], np.linspace(0, 1, cuts)))
+            for cut in _cuts(grow[name].to_numpy(), bad_grow, cuts)
             for above in (True, False)
         ]
         rule = _grow(grow, bad_grow, candidates, max_conditions)
