@@ -42,10 +42,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_whole(c: Column, pattern: str) -> Column:
+    """Match the whole value; ``$`` alone would let a final line break pass."""
+    return c.rlike(pattern.removesuffix("$") + r"\z")
+
+
 def parse_integer(c: Column | str, dtype: str = "int") -> Column:
     """An optional minus sign and decimal digits, within range; else null."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(dtype))
+    return F.when(_is_whole(c, INTEGER_PATTERN), c.try_cast(dtype))
 
 
 def parse_number(c: Column | str, dtype: str = "double", allow_special: bool = False) -> Column:
@@ -55,16 +60,16 @@ def parse_number(c: Column | str, dtype: str = "double", allow_special: bool = F
     columns whose writer spells non-finite doubles that way.
     """
     c = _col(c)
-    ok = c.rlike(NUMBER_PATTERN)
+    ok = _is_whole(c, NUMBER_PATTERN)
     if allow_special:
-        ok = ok | c.rlike(SPECIAL_FLOAT_PATTERN)
+        ok = ok | _is_whole(c, SPECIAL_FLOAT_PATTERN)
     return F.when(ok, c.try_cast(dtype))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """A valid calendar date written exactly as YYYY-MM-DD; else null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
+    return F.when(_is_whole(c, ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_boolean(c: Column | str) -> Column:
@@ -97,7 +102,9 @@ def genre_records(c: Column | str) -> Column:
     wrong kind is null inside its record.
     """
     c = _col(c)
-    parsed = F.from_json(c, GENRE_LIST, {"allowSingleQuotes": "true"})
+    # JSON parsing would turn a number into text; a name that is no string is null.
+    named = F.regexp_replace(c, r"""([{,]\s*['"]name['"]\s*:\s*)-?[0-9]+(?=\s*[,}])""", "$1null")
+    parsed = F.from_json(named, GENRE_LIST, {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
     return F.when(c.rlike(RECORD_LIST_PATTERN), parsed)
 
 

@@ -220,7 +220,7 @@ def cooccurrence_report(movies: DataFrame, bridge: DataFrame) -> DataFrame:
     pairs = a.select(
         "movies",
         "genre_id_a",
-        F.explode(F.slice("genre_set", F.col("ia") + 2, F.lit(1_000_000))).alias("genre_id_b"),
+        F.explode(F.slice("genre_set", F.col("ia") + 2, F.size("genre_set"))).alias("genre_id_b"),
     )
     return pairs.groupBy("genre_id_a", "genre_id_b").agg(F.sum("movies").alias("movie_count"))
 

@@ -58,8 +58,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        self.fact_buckets = fact_buckets
         self.fs = FileSystem(spark)
+        # A stored fact keeps the buckets it was written with, whatever this object asks for.
+        self.fact_buckets = self.latest_commit().get("fact_buckets", fact_buckets)
         self._made: set[str] = set()  # folders this object created in this process
 
     def _bucketed(self, spec: TableSpec) -> bool:
@@ -84,7 +85,7 @@ class Warehouse:
 
     def _commit(self, tables: Mapping[str, str], run: str) -> dict:
         current = self.latest_commit()
-        record = {"seq": current["seq"] + 1, "run": run, "tables": dict(tables)}
+        record = {"seq": current["seq"] + 1, "run": run, "tables": dict(tables), "fact_buckets": self.fact_buckets}
         path = f"{self._commit_dir()}/{record['seq']:012d}.json"
         self.fs.mkdirs(self._commit_dir())
         if not self.fs.write_text_atomic(path, json.dumps(record, sort_keys=True)):

@@ -20,6 +20,7 @@ from reelhouse.schemas import (
     RATINGS_SCHEMA,
 )
 from reelhouse.sources.csv import read_csv_declared
+from reelhouse.sources.filesystem import FileSystem
 
 # Export kinds and the schema each is read with.
 EXPORT_SCHEMAS = {
@@ -70,14 +71,11 @@ def read_export_table(spark: SparkSession, folder: str, name: str, kind: str | N
     """Read ``<folder>/<name>.parquet`` (or ``.csv`` when no Parquet exists)."""
     kind = kind or name
     path = export_path(folder, name)
-    try:
-        return read_export(spark, path, kind)
-    except Exception as parquet_error:  # fall back to a CSV export of the same name
+    if not FileSystem(spark).exists(path):
         csv_path = export_path(folder, name, "csv")
-        try:
-            return read_export(spark, csv_path, kind)
-        except Exception:
-            raise parquet_error from None
+        if FileSystem(spark).exists(csv_path):
+            path = csv_path
+    return read_export(spark, path, kind)
 
 
 def metadata_columns() -> list[str]:

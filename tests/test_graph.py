@@ -4,7 +4,7 @@
 import pandas as pd
 
 from conftest import sf_dir
-from reelhouse.operators.graph import component_sizes
+from reelhouse.operators.graph import component_sizes, connected_components
 from reelhouse.plans import analytics as A
 from reelhouse.plans.inputs import StagedInputs
 
@@ -47,3 +47,10 @@ def test_chain_needs_several_rounds(spark):
     df = spark.createDataFrame(pd.DataFrame(edges, columns=["user_id", "movie_id"]))
     got = {tuple(r) for r in component_sizes(df).collect()}
     assert got == {(1, 6, 5), (100, 1, 1)}
+
+
+def test_long_chain_is_one_component(spark):
+    # A made-up chain of 600 links whose numbers jump about, so no end is near the smallest.
+    edges = [(i * 7919 % 601, (i + 1) * 7919 % 601) for i in range(600)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert {r.component for r in connected_components(df).collect()} == {0}

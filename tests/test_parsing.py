@@ -141,3 +141,15 @@ def test_flattened_literal_records_match_python(spark):
     assert profile[("genre_records", "genres")] == len(want)
     assert profile[("genre_names", "genres")] == len({n for _, n in want if n is not None})
     assert profile[("rows", "*")] == len(cells)
+
+
+def test_whole_values_only(spark):
+    df = spark.createDataFrame([("123\n", "2020-01-02\n"), ("123", "2020-01-02")], "n string, d string")
+    rows = df.select(parse_typed("n", T.IntegerType()).alias("n"), parse_typed("d", T.DateType()).alias("d")).collect()
+    assert [tuple(r) for r in rows] == [(None, None), (123, datetime.date(2020, 1, 2))]
+
+
+def test_numeric_names_are_null_and_tabs_are_kept(spark):
+    cells = ["[{'id': 1, 'name': 5}]", "[{'name': 'a\tb', 'id': 2}]", "[{'id': 3, 'name': 'x'}, {'name': -7, 'id': 4}]"]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(genre_records("c").alias("g")).collect()
+    assert [[tuple(g) for g in r.g] for r in rows] == [[(1, None)], [(2, "a\tb")], [(3, "x"), (4, None)]]

@@ -79,3 +79,13 @@ def test_drop_all_keeps_namespace(spark, inputs):
     assert wh.list_tables() == []
     assert spark.catalog.databaseExists(wh.namespace)
     assert wh.drop_all() == []
+
+
+def test_reopening_with_other_buckets_keeps_every_rating(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    wh.refresh(*inputs)
+    before = _state(wh)
+    again = W.Warehouse(spark, wh.root, namespace=f"{wh.namespace}_again", fact_buckets=wh.fact_buckets // 2)
+    again.create()
+    again.refresh(*inputs)
+    assert _state(again) == before
