@@ -30,6 +30,21 @@ def insert_if_absent(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -
     return target.unionByName(fresh)
 
 
+def changed_rows(target: DataFrame, stage: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Staged rows whose key is new or whose ``columns`` differ from the target's.
+
+    Nulls equal nulls and NaN equals NaN. Without ``columns`` only new keys
+    count. The values are compared after the join, so that a target bucketed on
+    ``keys`` is read bucket by bucket.
+    """
+    keys = list(keys)
+    held = target.select(*keys, *[F.col(c).alias(f"_held_{c}") for c in columns], F.lit(True).alias("_matched"))
+    differs = F.col("_matched").isNull()
+    for c in columns:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_held_{c}"))
+    return stage.join(held, keys, "left").filter(differs).select(*stage.columns)
+
+
 def update_from(target: DataFrame, stage: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` of matched target rows with staged values, even with null.
 
@@ -47,10 +62,17 @@ def update_from(target: DataFrame, stage: DataFrame, keys: Sequence[str], column
 
 
 def number_in_key_order(
-    keys_df: DataFrame, keys: Sequence[str], id_col: str, start: int = 0, partitions: int | None = None
+    keys_df: DataFrame,
+    keys: Sequence[str],
+    id_col: str,
+    start: int = 0,
+    partitions: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row ``start + rank`` in ascending key order (rank from 1).
 
+    The result holds the keys, the columns named in ``carry`` and the id.
+
     Rows are range-partitioned on the key, sorted within partitions and
     checkpointed, so counting and numbering see the same partitions. The
     per-partition counts (one number per partition) become offsets, and each
@@ -64,7 +86,7 @@ def number_in_key_order(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     ranged = (
-        keys_df.select(*keys)
+        keys_df.select(*keys, *carry)
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_p", F.spark_partition_id())
@@ -78,9 +100,9 @@ def number_in_key_order(
         offsets.append(running)
         running += counts.get(p, 0)
     if not offsets:
-        return ranged.select(*keys, F.lit(None).cast("long").alias(id_col)).limit(0)
+        return ranged.select(*keys, *carry, F.lit(None).cast("long").alias(id_col)).limit(0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_p") + 1)
-    return ranged.select(*keys, (offset + F.col("_pos") + 1).alias(id_col))
+    return ranged.select(*keys, *carry, (offset + F.col("_pos") + 1).alias(id_col))
 
 
 def assign_surrogate_keys(
@@ -124,8 +146,8 @@ def upsert_keep_surrogate(
     updated = update_from(target, stage, keys, columns)
     fresh = stage.join(target.select(*keys), keys, "left_anti")
     base = target.agg(F.max(id_col)).first()[0] or 0
-    numbered = number_in_key_order(fresh.select(*keys), keys, id_col, int(base))
-    inserted = numbered.join(fresh, keys).select(*target.columns)
+    carry = [c for c in target.columns if c not in (*keys, id_col)]
+    inserted = number_in_key_order(fresh, keys, id_col, int(base), carry=carry).select(*target.columns)
     if inserted_partitions:
         inserted = inserted.repartition(inserted_partitions, *keys)
     return updated.unionByName(inserted)
@@ -133,6 +155,4 @@ def upsert_keep_surrogate(
 
 def with_surrogate_ids(stage: DataFrame, keys: Sequence[str], id_col: str, columns: Sequence[str]) -> DataFrame:
     """Number a first load 1..n in ascending key order."""
-    keys = list(keys)
-    numbered = number_in_key_order(stage.select(*keys), keys, id_col, 0)
-    return numbered.join(stage, keys).select(id_col, *keys, *columns)
+    return number_in_key_order(stage, keys, id_col, carry=columns).select(id_col, *keys, *columns)

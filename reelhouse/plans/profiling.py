@@ -146,9 +146,14 @@ def approx_movie_rating_median(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_distinct_raters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct users per movie over every ratings row (HyperLogLog++)."""
+    """Estimated distinct users per movie over every ratings row.
+
+    One sketch per movie and task. It stays a short list for a movie with few
+    users and grows to at most 16 KB, where its standard error is under 1 %.
+    """
     raw = _read(spark, source_dir, "ratings")
-    return raw.groupBy("movieId").agg(F.approx_count_distinct("userId", 0.01).alias("approx_users"))
+    sketch = F.hll_sketch_agg("userId", F.lit(14))
+    return raw.groupBy("movieId").agg(F.hll_sketch_estimate(sketch).alias("approx_users"))
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,17 +164,27 @@ def approx_heavy_hitter_movies(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def duplicate_rating_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs held more than once in the ratings export and how their copies differ."""
+    """Pairs held more than once in the ratings export and how their copies differ.
+
+    Every row is counted once by its pair; only rows of repeated pairs, a small
+    part of the export, are read again to compare their values. Null ids form
+    pairs like any other value.
+    """
     raw = _read(spark, source_dir, "ratings")
+    repeated = (
+        raw.groupBy(F.col("userId").alias("_user"), F.col("movieId").alias("_movie"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .filter(F.col("row_count") > 1)
+    )
+    same_pair = F.col("userId").eqNullSafe(F.col("_user")) & F.col("movieId").eqNullSafe(F.col("_movie"))
     rating = F.col("rating")
     return (
-        raw.groupBy("userId", "movieId")
+        raw.join(repeated, same_pair)
+        .groupBy("userId", "movieId", "row_count")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(F.struct("rating", "timestamp")).alias("distinct_rows"),
             F.count_distinct(F.when(~F.isnan(rating), rating)).alias("distinct_ratings"),
         )
-        .filter(F.col("row_count") > 1)
     )
 
 

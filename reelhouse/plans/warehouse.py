@@ -9,13 +9,16 @@ Layout under the warehouse ``root`` (any Hadoop URI)::
 A table's published version is the one named by the newest commit file, and
 the catalog table ``<namespace>.<table>`` points at it. A refresh writes every
 merged table to a new version folder, checks it, and only then writes one
-commit file naming all six; readers therefore see all tables of one run or of
-the previous one. Because a version is never overwritten, a table can be read
-while its next version is written from it. A run that stops part-way leaves
-only unreferenced folders behind, so a restart simply runs again.
-
-Scale notes. Each refresh rewrites every table in full. The dimensions are
-small; the ratings fact is one sort-merge join of the published fact with the
+commit file naming all six; :meth:`Warehouse.table` follows that file, so it
+shows all tables of one run or of the previous one, even when a run stopped
+while it repointed the catalog. Of two overlapping runs the second to publish
+fails. Because a version is never overwritten, a table can be read while its
+next version is written from it. A run that stops part-way leaves only
+unreferenced folders behind (see :meth:`Warehouse.unused_folders`), so a
+restart simply runs again.
+
+Scale notes. A refresh rewrites each table that its batch changes, and keeps
+the version of the others. The dimensions are small; the ratings fact is one sort-merge join of the published fact with the
 staged batch on the composite key (no hot key: pairs are unique), and new
 pairs are numbered with the partition-parallel
 :func:`reelhouse.operators.merge.number_in_key_order`.
@@ -47,6 +50,10 @@ def _run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:10]}"
 
 
+class StaleCommit(RuntimeError):
+    """Another run published since this one started; nothing of this run was published."""
+
+
 class Warehouse:
     """A versioned Parquet warehouse registered in the session catalog."""
 
@@ -83,13 +90,12 @@ class Warehouse:
             return {"seq": 0, "run": None, "tables": {}}
         return json.loads(self.fs.read_text(f"{self._commit_dir()}/{max(names)}"))
 
-    def _commit(self, tables: Mapping[str, str], run: str) -> dict:
-        current = self.latest_commit()
-        record = {"seq": current["seq"] + 1, "run": run, "tables": dict(tables), "fact_buckets": self.fact_buckets}
+    def _commit(self, tables: Mapping[str, str], run: str, base: Mapping) -> dict:
+        record = {"seq": base["seq"] + 1, "run": run, "tables": dict(tables), "fact_buckets": self.fact_buckets}
         path = f"{self._commit_dir()}/{record['seq']:012d}.json"
         self.fs.mkdirs(self._commit_dir())
-        if not self.fs.write_text_atomic(path, json.dumps(record, sort_keys=True)):
-            raise RuntimeError(f"another writer committed {path} first")
+        if not self.fs.write_new_text(path, json.dumps(record, sort_keys=True)):
+            raise StaleCommit(f"another run published {path} since {run} started")
         return record
 
     # ------------------------------------------------------------------ catalog
@@ -101,7 +107,9 @@ class Warehouse:
         starts from the last complete publish.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.root}/namespace'")
-        published = self.latest_commit()["tables"]
+        commit = self.latest_commit()
+        self.fact_buckets = commit.get("fact_buckets", self.fact_buckets)
+        published = commit["tables"]
         for spec in WAREHOUSE_TABLES:
             location = published.get(spec.name) or self._empty_version(spec)
             self._point(spec, location)
@@ -130,9 +138,12 @@ class Warehouse:
             df.write.mode("errorifexists").parquet(path)
 
     def _point(self, spec: TableSpec, location: str) -> None:
-        if self.spark.catalog.tableExists(f"{self.namespace}.{spec.name}"):
-            current = self._location(spec.name)
-            if current.rstrip("/") != location.rstrip("/") and _strip_scheme(current) != _strip_scheme(location):
+        current = self._entry(spec.name)
+        if current and self._bucketed(spec) and current["Num Buckets"] != str(self.fact_buckets):
+            self.spark.sql(f"DROP TABLE {self._q(spec.name)}")  # the files stay
+            current = {}
+        if current:
+            if not _same_path(current["Location"], location):
                 self.spark.sql(f"ALTER TABLE {self._q(spec.name)} SET LOCATION '{location}'")
                 self.spark.catalog.refreshTable(f"{self.namespace}.{spec.name}")
         else:
@@ -143,16 +154,24 @@ class Warehouse:
                 layout = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.fact_buckets} BUCKETS"
             self.spark.sql(f"CREATE TABLE {self._q(spec.name)} ({cols}) USING parquet{layout} LOCATION '{location}'")
 
-    def _location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._q(name)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        return ""
+    def _entry(self, name: str) -> dict[str, str]:
+        """The catalog's description of a table, such as its ``Location``; empty when it is missing."""
+        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+            return {}
+        return {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._q(name)}").collect()}
 
-    def table(self, name: str) -> DataFrame:
-        """The published rows of a table."""
-        return self.spark.table(f"{self.namespace}.{name}")
+    def table(self, name: str, commit: Mapping | None = None) -> DataFrame:
+        """The published rows of a table, as the newest commit names them.
+
+        To read several tables of one publish while others may publish, take
+        :meth:`latest_commit` once and pass it to each call. The catalog table
+        is used where it points at the version wanted, since it knows the
+        buckets; otherwise the version's folder is read.
+        """
+        path = (commit or self.latest_commit())["tables"].get(name)
+        if path is None or _same_path(self._entry(name).get("Location", ""), path):
+            return self.spark.table(f"{self.namespace}.{name}")
+        return self.spark.read.schema(TABLES_BY_NAME[name].schema).parquet(path)
 
     def list_tables(self) -> list[str]:
         if not self.spark.catalog.databaseExists(self.namespace):
@@ -172,17 +191,19 @@ class Warehouse:
         self._made.add(path)
         return path
 
-    def publish(self, versions: Mapping[str, str], run: str) -> dict:
+    def publish(self, versions: Mapping[str, str], run: str, base: Mapping) -> dict:
         """Switch the given tables to new versions in one commit.
 
+        ``base`` is the commit the versions were made from; when a newer one
+        exists, :class:`StaleCommit` is raised and nothing changes.
+
         The commit file is the switch: it names every table, so tables
         published together (genre and its bridge) change together. The
         catalog is repointed afterwards, genre before the bridge.
         """
-        current = self.latest_commit()["tables"]
-        tables = {name: current.get(name) or self._empty_version(TABLES_BY_NAME[name]) for name in TABLE_NAMES}
+        tables = {name: base["tables"].get(name) or self._empty_version(TABLES_BY_NAME[name]) for name in TABLE_NAMES}
         tables.update(versions)
-        record = self._commit(tables, run)
+        record = self._commit(tables, run, base)
         for spec in WAREHOUSE_TABLES:
             self._point(spec, tables[spec.name])
         return record
@@ -202,11 +223,11 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_staging(self, run: str | None = None) -> list[str]:
-        """Drop every ``stage_*`` table (a missing one is not an error) and remove
-        the staging data this object wrote."""
+        """Drop every table that a refresh makes for its own use, those of stopped
+        runs included, and remove the staging data this object wrote."""
         dropped = []
         for name in self.list_tables():
-            if name.startswith("stage_"):
+            if name.startswith(("stage_", "write_")):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._q(name)}")
                 dropped.append(name)
         for path in sorted(self._made):
@@ -218,23 +239,42 @@ class Warehouse:
     def drop_all(self) -> list[str]:
         """Drop every table in the namespace, keeping the namespace.
 
-        Stored data that this object wrote in this process is removed; an empty
-        commit is recorded so a later ``create`` starts from empty tables.
+        Stored data that this object wrote in this process is removed, and
+        :meth:`unused_folders` names the rest. An empty commit is recorded, so a
+        later ``create`` starts from empty tables.
         """
-        names = self.list_tables()
+        names, base = self.list_tables(), self.latest_commit()
         for name in names:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._q(name)}")
         if names:
-            self._commit({}, f"drop-{_run_id()}")
+            self._commit({}, f"drop-{_run_id()}", base)
         for path in sorted(self._made, key=len, reverse=True):
             if self.fs.exists(path):
                 self.fs.delete(path)
             self._made.discard(path)
         return names
 
+    def unused_folders(self) -> list[str]:
+        """Folders that the newest commit does not name: staged data of stopped
+        runs and versions never published or since replaced.
+
+        Nothing is removed here. Once no refresh runs and no reader is left on
+        an older version, an administrator can delete them.
+        """
+        used = set(self.latest_commit()["tables"].values())
+        found = [f"{self.root}/staging/{run}" for run in self.fs.list_names(f"{self.root}/staging")]
+        for name in TABLE_NAMES:
+            found += [f"{self.root}/tables/{name}/{v}" for v in self.fs.list_names(f"{self.root}/tables/{name}") if v != "empty"]
+        return [path for path in found if path not in used]
+
     # ------------------------------------------------------------------ refresh
     def stage_inputs(self, ratings: DataFrame, metadata: DataFrame, price_index: DataFrame) -> dict[str, DataFrame]:
-        """Build the six staged tables, collecting every broken rule before failing."""
+        """Build the six staged tables, collecting every broken rule before failing.
+
+        All rules are checked before anything is written. The ratings fact has
+        its ids checked in the export and is unique by its aggregation, so only
+        the small tables are read for their keys and lengths.
+        """
         builders: dict[str, Callable[[], DataFrame]] = {
             "ratings": lambda: staging.ratings_fact(ratings),
             "movies": lambda: staging.movie_dimension(metadata, check_lengths=False),
@@ -246,9 +286,10 @@ class Warehouse:
         staged, broken = {}, []
         for name, build in builders.items():
             try:
-                staged[name] = build()
+                staged[name] = cast_and_pad(build(), TABLES_BY_NAME[name])
             except ConstraintViolation as e:
                 broken.extend(e.rules)
+        broken.extend(self.validate_all({name: df for name, df in staged.items() if name != "ratings"}))
         if broken:
             raise ConstraintViolation(broken)
         return staged
@@ -260,6 +301,8 @@ class Warehouse:
     def validate_all(self, staged: Mapping[str, DataFrame]) -> list[str]:
         """Broken rules of several staged tables, checked together in one job."""
         reports = [constraint_report(df, TABLES_BY_NAME[name]) for name, df in staged.items()]
+        if not reports:
+            return []
         union = reports[0]
         for r in reports[1:]:
             union = union.unionByName(r)
@@ -268,10 +311,23 @@ class Warehouse:
             for r in union.filter(~F.col("passed")).collect()
         ]
 
-    def merge_table(self, name: str, stage: DataFrame) -> DataFrame:
-        """The next state of a published table after merging a staged batch."""
+    def changes(self, name: str, stage: DataFrame, base: Mapping) -> bool:
+        """Whether merging a staged batch would change the table that ``base`` names."""
+        if name not in base["tables"]:
+            return True
         spec = TABLES_BY_NAME[name]
-        target = self.table(name).select(*spec.columns)
+        if spec.merge == "surrogate":
+            columns = spec.update_columns
+        elif spec.merge == "insert_only":
+            columns = ()
+        else:
+            columns = [c for c in spec.columns if c not in spec.key]
+        return not M.changed_rows(self.table(name, base), stage, spec.key, columns).isEmpty()
+
+    def merge_table(self, name: str, stage: DataFrame, base: Mapping) -> DataFrame:
+        """The next state of the table that ``base`` names after merging a staged batch."""
+        spec = TABLES_BY_NAME[name]
+        target = self.table(name, base).select(*spec.columns)
         stage = stage.select(*spec.staged_columns)
         if spec.merge == "surrogate":
             return M.upsert_keep_surrogate(
@@ -290,36 +346,37 @@ class Warehouse:
     ) -> DataFrame:
         """Refresh all six tables from the three raw exports.
 
-        Steps: create, stage (fresh folders), validate, merge into new
-        versions, quality gate, publish in one commit, drop staging. Any broken
-        constraint or failed quality rule raises before the commit, so the
+        Steps: create, validate, stage (fresh folders), merge into new versions
+        where a batch changes a table, quality gate, publish in one commit, drop
+        staging. A broken constraint raises before anything is written, and a
+        failed quality rule or another run's publish before the commit, so the
         published tables stay as they were. Returns ``(table_name, row_count)``
         of the published tables.
         """
         step = on_step or (lambda _name: None)
-        run = _run_id()
+        run, base = _run_id(), self.latest_commit()
         self.create()
         step("created")
         try:
             staged_frames = self.stage_inputs(ratings, metadata, price_index)
+            step("validated")
             staged = {}
             for name in TABLE_NAMES:
-                staged[name] = self.write_staging(name, cast_and_pad(staged_frames[name], TABLES_BY_NAME[name]), run)
+                staged[name] = self.write_staging(name, staged_frames[name], run)
                 step(f"staged:{name}")
-            broken = self.validate_all(staged)
-            if broken:
-                raise ConstraintViolation(broken)
-            step("validated")
             versions = {}
             for name in TABLE_NAMES:
-                versions[name] = self.write_version(name, self.merge_table(name, staged[name]), run)
+                if self.changes(name, staged[name], base):
+                    versions[name] = self.write_version(name, self.merge_table(name, staged[name], base), run)
+                else:
+                    versions[name] = base["tables"][name]
                 step(f"merged:{name}")
             merged = {
                 name: self.spark.read.schema(TABLES_BY_NAME[name].schema).parquet(path) for name, path in versions.items()
             }
             report = quality_gate(self.spark, merged)
             step("checked")
-            self.publish(versions, run)
+            self.publish(versions, run, base)
             step("published")
         finally:
             self.drop_staging(run)
@@ -329,7 +386,8 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """``(table_name, row_count)`` of the published tables, counted in one job."""
-        parts = [self.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        commit = self.latest_commit()
+        parts = [self.table(n, commit).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
                  for n in TABLE_NAMES]
         union = parts[0]
         for p in parts[1:]:
@@ -338,8 +396,9 @@ class Warehouse:
         return self.spark.createDataFrame([(n, counts[n]) for n in TABLE_NAMES], "table_name string, row_count bigint")
 
 
-def _strip_scheme(path: str) -> str:
-    return path.split(":", 1)[1].lstrip("/") if path.startswith("file:") else path.lstrip("/")
+def _same_path(a: str, b: str) -> bool:
+    """Whether two locations are equal, with or without the ``file:`` scheme."""
+    return a.removeprefix("file:").strip("/") == b.removeprefix("file:").strip("/")
 
 
 # ---------------------------------------------------------------------- jobs
@@ -462,13 +521,13 @@ def _merge_published(spark: SparkSession, targets: Mapping[str, DataFrame], batc
     """Publish ``targets`` as a warehouse's first state, then merge ``batches``
     into it and publish the results together in one commit."""
     wh = open_scratch_warehouse(spark, "merge")
-    first, second = _run_id(), _run_id()
-    wh.publish({n: wh.write_version(n, wh.merge_table(n, df), first) for n, df in targets.items()}, first)
+    first, second, base = _run_id(), _run_id(), wh.latest_commit()
+    base = wh.publish({n: wh.write_version(n, wh.merge_table(n, df, base), first) for n, df in targets.items()}, first, base)
     for name, df in batches.items():
         broken = wh.validate(name, df)
         if broken:
             raise ConstraintViolation(broken)
-    wh.publish({n: wh.write_version(n, wh.merge_table(n, df), second) for n, df in batches.items()}, second)
+    wh.publish({n: wh.write_version(n, wh.merge_table(n, df, base), second) for n, df in batches.items()}, second, base)
     return wh
 
 
@@ -526,12 +585,12 @@ def publish_table(spark: SparkSession, source_dir: str) -> DataFrame:
     old, new = _metadata_pair(spark, source_dir)
     wh = open_scratch_warehouse(spark, "publish")
     first = _run_id()
-    wh.publish({"movies": wh.write_version("movies", staging.movie_dimension(old), first)}, first)
-    merged = M.upsert(wh.table("movies"), staging.movie_dimension(new), ["movie_id"])
+    base = wh.publish({"movies": wh.write_version("movies", staging.movie_dimension(old), first)}, first, wh.latest_commit())
+    merged = M.upsert(wh.table("movies", base), staging.movie_dimension(new), ["movie_id"])
     second = _run_id()
     path = wh.write_version("movies", merged, second)
     quality_gate(spark, {"movies": spark.read.parquet(path)}, [r for r in _movie_rules()])
-    wh.publish({"movies": path}, second)
+    wh.publish({"movies": path}, second, base)
     return wh.table("movies")
 
 

@@ -79,6 +79,18 @@ def test_drop_all_keeps_namespace(spark, inputs):
     assert wh.list_tables() == []
     assert spark.catalog.databaseExists(wh.namespace)
     assert wh.drop_all() == []
+    assert not any(wh.fs.list_names(f"{wh.root}/tables/{name}") for name in W.TABLE_NAMES)
+
+
+def test_drop_all_from_a_new_handle_names_the_files_left(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    wh.refresh(*inputs)
+    held = set(wh.latest_commit()["tables"].values())
+    again = W.Warehouse(spark, wh.root, wh.namespace)
+    again.drop_all()
+    assert set(again.unused_folders()) == held
+    again.create()
+    assert all(again.table(name).isEmpty() for name in W.TABLE_NAMES)
 
 
 def test_reopening_with_other_buckets_keeps_every_rating(spark, inputs):
@@ -89,3 +101,80 @@ def test_reopening_with_other_buckets_keeps_every_rating(spark, inputs):
     again.create()
     again.refresh(*inputs)
     assert _state(again) == before
+
+
+def test_stop_while_repointing_shows_all_new_tables(spark, inputs, monkeypatch):
+    clean = W.open_scratch_warehouse(spark)
+    clean.refresh(*inputs)
+    wh = W.open_scratch_warehouse(spark)
+    point, done = wh._point, []
+
+    def stop_after_two(spec, location):
+        if len(done) == 2:
+            raise Stop(spec.name)
+        done.append(spec.name)
+        point(spec, location)
+
+    staged = wh.stage_inputs(*inputs)
+    base = wh.latest_commit()
+    versions = {n: wh.write_version(n, wh.merge_table(n, staged[n], base), "run") for n in W.TABLE_NAMES}
+    monkeypatch.setattr(wh, "_point", stop_after_two)
+    with pytest.raises(Stop):
+        wh.publish(versions, "run", base)
+    again = W.Warehouse(spark, wh.root, wh.namespace)
+    assert _state(again) == _state(clean)
+
+
+def test_second_of_two_overlapping_runs_fails(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    wh.refresh(*inputs)
+    ratings, metadata, price = inputs
+    more = ratings.limit(5).withColumn("userId", F.col("userId") + 1_000_000)
+    other = W.Warehouse(spark, wh.root, wh.namespace)
+    published = []
+
+    def overlap(step):
+        if step == "checked":
+            other.refresh(ratings.unionByName(more), metadata, price)
+            published.append(_state(other))
+
+    with pytest.raises(W.StaleCommit):
+        wh.refresh(*inputs, on_step=overlap)
+    assert _state(wh) == published[0]
+
+
+def test_unchanged_tables_keep_their_version(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    wh.refresh(*inputs)
+    before = wh.latest_commit()["tables"]
+    ratings, metadata, price = inputs
+    wh.refresh(ratings.withColumn("userId", F.col("userId") + 1_000_000), metadata, price)
+    after = wh.latest_commit()["tables"]
+    assert [n for n in W.TABLE_NAMES if after[n] != before[n]] == ["ratings"]
+
+
+def test_broken_lengths_and_keys_fail_before_anything_is_staged(spark, inputs):
+    ratings, metadata, price = inputs
+    wh = W.open_scratch_warehouse(spark)
+    with pytest.raises(ConstraintViolation, match="title"):
+        wh.refresh(ratings, metadata.withColumn("title", F.repeat(F.lit("x"), F.lit(301))), price)
+    with pytest.raises(ConstraintViolation, match="cpi"):
+        wh.refresh(ratings, metadata, price.unionByName(price))
+    assert not wh.fs.exists(f"{wh.root}/staging")
+
+
+def test_leftover_tables_of_a_killed_run_are_dropped(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    for name in ("stage_movies", "write_ratings_killed_run"):
+        spark.sql(f"CREATE TABLE {wh.namespace}.{name} (a int) USING parquet LOCATION '{wh.root}/left/{name}'")
+    wh.refresh(*inputs)
+    assert wh.list_tables() == sorted(W.TABLE_NAMES)
+
+
+def test_only_one_writer_creates_a_commit_file(spark):
+    wh = W.open_scratch_warehouse(spark)
+    path = f"{wh.root}/commits/one.json"
+    wh.fs.mkdirs(f"{wh.root}/commits")
+    assert [wh.fs.write_new_text(path, text) for text in ("first", "second")] == [True, False]
+    assert wh.fs.read_text(path) == "first"
+    assert wh.fs.list_names(f"{wh.root}/commits") == ["one.json"]
