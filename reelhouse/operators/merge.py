@@ -153,6 +153,31 @@ def upsert_keep_surrogate(
     return updated.unionByName(inserted)
 
 
+def upsert_keep_copies(
+    target: DataFrame,
+    batch: DataFrame,
+    winners: DataFrame,
+    keys: Sequence[str],
+    id_col: str,
+    columns: Sequence[str],
+    inserted_partitions: int | None = None,
+) -> DataFrame:
+    """Upsert into a table that may hold a natural key several times.
+
+    Every target copy of a key takes the ``columns`` of ``winners``, which holds
+    one row per batch key. Keys that the target lacks are inserted once per row
+    of ``batch``, with the next ids in the order of ``keys`` and ``columns``.
+    No row goes. ``inserted_partitions`` is as in :func:`upsert_keep_surrogate`.
+    """
+    keys, columns = list(keys), list(columns)
+    fresh = batch.select(*keys, *columns).join(target.select(*keys), keys, "left_anti")
+    base = target.agg(F.max(id_col)).first()[0] or 0
+    inserted = number_in_key_order(fresh, [*keys, *columns], id_col, int(base)).select(*target.columns)
+    if inserted_partitions:
+        inserted = inserted.repartition(inserted_partitions, *keys)
+    return update_from(target, winners, keys, columns).unionByName(inserted)
+
+
 def with_surrogate_ids(stage: DataFrame, keys: Sequence[str], id_col: str, columns: Sequence[str]) -> DataFrame:
     """Number a first load 1..n in ascending key order."""
     return number_in_key_order(stage, keys, id_col, carry=columns).select(id_col, *keys, *columns)

@@ -474,6 +474,31 @@ def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_retention(StagedInputs(spark, source_dir).ratings_raw)
 
 
+def weekly_retention(ratings: DataFrame) -> DataFrame:
+    """Users grouped by the ISO week (UTC, named by its Monday) of their first
+    valid rating, with how many rated in each later week.
+
+    A user's weeks are few however many ratings they gave, so they are gathered
+    in one aggregation and no join is needed.
+    """
+    week = F.date_trunc("week", utc_date(rating_instant("timestamp"))).cast("date")
+    dated = ratings.filter(staging.valid_rating("rating")).select("userId", week.alias("_week")).dropna()
+    weeks = dated.groupBy("userId").agg(F.collect_set("_week").alias("_weeks"))
+    active = weeks.select(F.array_min("_weeks").alias("cohort_week"), F.explode("_weeks").alias("_week"))
+    after = F.expr("datediff(_week, cohort_week) div 7").cast("int")
+    counted = active.groupBy("cohort_week", after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("active_users"))
+    # Every user of a cohort is active in its first week.
+    size = F.max(F.when(F.col("weeks_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counted.select("cohort_week", "weeks_after", size.alias("cohort_size"), "active_users").withColumn(
+        "retention", F.col("active_users") / F.col("cohort_size")
+    )
+
+
+def user_cohort_retention_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly user cohorts and the share rating again in each week after."""
+    return weekly_retention(StagedInputs(spark, source_dir).ratings_raw)
+
+
 def first_last(ratings: DataFrame) -> DataFrame:
     events = ratings.withColumn("_at", rating_instant("timestamp")).filter(F.col("_at").isNotNull())
     per_user = events.groupBy("userId").agg(
@@ -718,6 +743,16 @@ SELECT cohort_month, count(*) AS users, CAST(sum(r3) AS BIGINT) AS retained_3, C
        sum(r12) / count(*) AS share_12
 FROM per_user GROUP BY 1"""
 
+USER_COHORT_RETENTION_WEEKLY_SQL = f"""
+WITH ev AS (SELECT userId, {_utc_date_sql('"timestamp"')} AS d FROM ratings
+            WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0),
+active AS (SELECT DISTINCT userId, CAST(date_trunc('week', d) AS DATE) AS w FROM ev WHERE year(d) BETWEEN 1995 AND 2019),
+first AS (SELECT userId, min(w) AS cohort_week FROM active WHERE userId IS NOT NULL GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, w) // 7 AS INTEGER) AS weeks_after, cohort_size,
+       count(*) AS active_users, count(*) / cohort_size AS retention
+FROM active JOIN first USING (userId) JOIN size USING (cohort_week) GROUP BY cohort_week, w, cohort_size"""
+
 GENRE_COOCCURRENCE_SQL = f"""
 WITH {staging.movies_ctes()}, {staging.genre_ctes()},
 lb AS (SELECT b.* FROM bridge b WHERE EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = b.movie_id))

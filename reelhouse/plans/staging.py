@@ -7,12 +7,14 @@ the staging table to a fresh folder and returns it read back.
 Scale notes. Every load is a projection followed by one aggregation on its
 key (partial aggregation first, then one shuffle). The ratings load groups on
 the composite (user, movie) key, which spreads the hot movie and the bulk
-account over all reducers. The metadata export is small and parsed once per
-refresh (see :class:`ParsedMetadata`).
+account over all reducers. The metadata export is small and parsed in each
+load; both it and its dimensions stay small whatever the ratings do.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,11 @@ from reelhouse.functions.parsing import (
     parse_integer,
     parse_iso_date,
     parse_number,
+    parse_typed,
 )
 from reelhouse.operators.constraints import ConstraintViolation, enforce_lengths, enforce_not_null, key_violations, pad_text
 from reelhouse.operators.dedupe import keep_min_per_key
-from reelhouse.schemas import DATE_TABLE, MOVIES_TABLE
+from reelhouse.schemas import DATE_TABLE, METADATA_TYPED_SCHEMA, MOVIES_TABLE
 from reelhouse.session import new_work_dir
 from reelhouse.sources.exports import read_export_table
 
@@ -169,8 +172,23 @@ def movie_genre_bridge(metadata: DataFrame) -> DataFrame:
     return genre_pairs(metadata).select("movie_id", "genre_id").dropna(how="any").distinct()
 
 
-def date_dimension(metadata: DataFrame) -> DataFrame:
-    """One row per distinct valid release date with its date parts."""
+def complete_rows(metadata: DataFrame) -> DataFrame:
+    """Metadata rows whose 24 columns all hold a value of their declared type.
+
+    Null, empty text, NaN and text that does not parse are missing; zero, ``[]``
+    and spaces are values.
+    """
+    present = [parse_typed(f.name, f.dataType).isNotNull() & (F.col(f.name) != "") for f in METADATA_TYPED_SCHEMA.fields]
+    return metadata.filter(reduce(lambda a, b: a & b, present))
+
+
+def date_dimension(metadata: DataFrame, require_complete: bool = False) -> DataFrame:
+    """One row per distinct valid release date with its date parts.
+
+    With ``require_complete`` only the dates of :func:`complete_rows` count.
+    """
+    if require_complete:
+        metadata = complete_rows(metadata)
     dates = metadata.select(parse_iso_date("release_date").alias("release_date")).dropna().distinct()
     parts = date_parts("release_date")
     return dates.select("release_date", *[parts[c].alias(c) for c in DATE_TABLE.columns[1:]])

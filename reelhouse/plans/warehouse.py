@@ -538,6 +538,31 @@ def ratings_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merge_published(spark, {"ratings": target}, {"ratings": batch}).table("ratings")
 
 
+def ratings_merge_keep_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the later ratings batch into a fact that keeps every copy of a pair.
+
+    For warehouses that were loaded without removing repeated pairs. Null ids in
+    the batch fail before anything is written.
+    """
+    keys, spec = ["user_id", "movie_id"], TABLES_BY_NAME["ratings"]
+    raw = read_export_table(spark, source_dir, "ratings")
+    updates = read_export_table(spark, source_dir, "rating_updates", "ratings")
+    winners = staging.ratings_fact(updates)  # refuses null ids
+    rows, batch = (
+        df.select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating") for df in (raw, updates)
+    )
+    wh = open_scratch_warehouse(spark, "copies")
+    numbered = M.number_in_key_order(rows, [*keys, "rating"], spec.surrogate).select(*spec.columns)
+    first, second = _run_id(), _run_id()
+    loaded = wh.write_version("ratings", numbered.repartition(wh.fact_buckets, *keys), first)
+    base = wh.publish({"ratings": loaded}, first, wh.latest_commit())
+    merged = M.upsert_keep_copies(
+        wh.table("ratings", base), batch, winners, keys, spec.surrogate, ["rating"], inserted_partitions=wh.fact_buckets
+    )
+    wh.publish({"ratings": wh.write_version("ratings", merged, second)}, second, base)
+    return wh.table("ratings")
+
+
 def _metadata_pair(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_export_table(spark, source_dir, "movies_metadata"),
@@ -652,6 +677,18 @@ RATINGS_MERGE_SQL = f"""
 WITH {_RATINGS_MERGE_CTES}
 SELECT CAST(user_movie_id AS BIGINT) AS user_movie_id, user_id, movie_id, rating FROM merged"""
 
+RATINGS_MERGE_KEEP_COPIES_SQL = f"""
+WITH {staging.ratings_fact_ctes('rating_updates', 'new')},
+t AS (SELECT row_number() OVER (ORDER BY userId, movieId, rating NULLS FIRST) AS user_movie_id,
+             userId AS user_id, movieId AS movie_id, rating FROM ratings),
+ins AS (SELECT userId AS user_id, movieId AS movie_id, rating FROM rating_updates u
+        WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = u.userId AND t.movie_id = u.movieId))
+SELECT t.user_movie_id, t.user_id, t.movie_id, CASE WHEN n.user_id IS NOT NULL THEN n.rating ELSE t.rating END AS rating
+FROM t LEFT JOIN new n ON n.user_id = t.user_id AND n.movie_id = t.movie_id
+UNION ALL
+SELECT (SELECT count(*) FROM t) + row_number() OVER (ORDER BY user_id, movie_id, rating NULLS FIRST), user_id, movie_id, rating
+FROM ins"""
+
 _MOVIES_MERGE_CTES = f"""{staging.movies_ctes('movies_metadata', 'm_old')}, {staging.movies_ctes('metadata_updates', 'm_new')},
 movies AS (SELECT * FROM m_new UNION ALL SELECT * FROM m_old WHERE movie_id NOT IN (SELECT movie_id FROM m_new))"""
 
