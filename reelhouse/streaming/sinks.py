@@ -50,35 +50,38 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[-1][1])
 
+    def changes(self, before: int | None = None) -> DataFrame:
+        """The rows of all committed epochs together, or of those before one.
+
+        For tables whose micro-batches write only what changed. Attempts at one
+        epoch hold the same rows, so one of them is read.
+        """
+        folders = {e: folder for e, folder in self._committed() if before is None or e < before}
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders.values())
+
     def write(self, df: DataFrame, epoch: int) -> str:
         folder = f"{self.path}/epoch={epoch:012d}/attempt={uuid.uuid4().hex[:12]}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(folder)
         return folder
 
 
-def keyed_upsert_writer(
-    table: SnapshotTable,
-    keys: Sequence[str],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
-) -> Callable[[DataFrame, int], None]:
+def keyed_upsert_writer(table: SnapshotTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch into ``table``.
 
-    By default rows of the micro-batch replace the rows with the same key
-    (the micro-batch of an ``update``-mode aggregation holds the new values of
-    every key that changed). ``merge(previous, batch)`` can replace that rule.
+    Rows of the micro-batch replace the rows with the same key (the micro-batch
+    of an ``update``-mode aggregation holds the new values of every key that
+    changed).
     """
     keys = list(keys)
 
     def write(batch: DataFrame, epoch: int) -> None:
         previous = table.version_before(epoch)
-        if merge is not None:
-            nxt = merge(previous, batch)
-        elif previous is None:
-            nxt = batch
+        if previous is None:
+            table.write(batch, epoch)
         else:
-            nxt = previous.join(batch.select(*keys), keys, "left_anti").unionByName(
-                batch.select(*previous.columns)
-            )
-        table.write(nxt, epoch)
+            kept = previous.join(batch.select(*keys), keys, "left_anti")
+            table.write(kept.unionByName(batch.select(*previous.columns)), epoch)
 
     return write
