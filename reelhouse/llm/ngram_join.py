@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.decontaminate import multipliers
 from reelhouse.llm.labelled import read_table
-from reelhouse.llm.words import LETTER_BYTES, mix, shingle_hashes, slices
+from reelhouse.llm.words import letter_bytes, mix, shingle_hashes, slices
 from reelhouse.operators.graph import connected_components
 from reelhouse.session import checkpoint_root
 
@@ -66,7 +66,7 @@ def _word_keys(texts: pa.Array) -> Iterator[tuple]:
     import pyarrow.compute as pc
 
     for part in slices(pc.utf8_lower(texts)):
-        starts, ends, first = part.spans(LETTER_BYTES[part.data])
+        starts, ends, first = part.spans(letter_bytes(part.data))
         words = part.hashes(starts, ends)
         shingles, first_shingle = shingle_hashes(words, first, SHINGLE_SIZE)
         place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))

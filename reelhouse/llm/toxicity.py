@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.labelled import fold, label_sample, read_table
-from reelhouse.llm.words import LETTER_BYTES, slices
+from reelhouse.llm.words import letter_bytes, slices
 from reelhouse.session import checkpoint_root
 
 MIN_TERM, MIN_FUZZY = 4, 5
@@ -131,24 +131,26 @@ class ToxicityModel:
         if not self.terms:
             return out
         for part in slices(pc.utf8_lower(texts)):
-            starts, ends, first = part.spans(LETTER_BYTES[part.data])
+            starts, ends, first = part.spans(letter_bytes(part.data))
             _, example, word = np.unique(part.hashes(starts, ends), return_index=True, return_inverse=True)
             whole = part.data.tobytes()
             spans = zip(starts[example].tolist(), ends[example].tolist(), strict=True)
             kinds = np.array([self.match(whole[a:b].decode("utf-8", "replace")) for a, b in spans], np.int8)[word]
             for i in np.flatnonzero(kinds):
                 row = int(np.searchsorted(first, i, "right") - 1)
-                column = 2 if self._quoted(whole, starts, ends, i, first[row], first[row + 1]) else 2 - int(kinds[i])
+                # From the word before the window, or the text's start, to the word after it, or the text's end.
+                low = ends[i - 5] if i - 5 >= first[row] else part.offsets[row]
+                high = starts[i + 5] if i + 5 < first[row + 1] else part.offsets[row + 1]
+                column = 2 if self._quoted(whole[low : starts[i]], whole[ends[i] : high]) else 2 - int(kinds[i])
                 out[part.first_row + row, column] += 1
             at = slice(part.first_row, part.first_row + part.rows)
             out[at, 3] = 1000 * out[at, :2].sum(axis=1) / np.maximum(np.diff(first), 1)
         return np.log1p(out)
 
     @staticmethod
-    def _quoted(whole: bytes, starts: np.ndarray, ends: np.ndarray, i: int, low: int, high: int, window: int = 4) -> bool:
-        """Whether quotation marks open before the word and close after it, at most ``window`` words away."""
-        before = whole[starts[max(low, i - window)] - (1 if i - window > low else 0) : starts[i]].decode("utf-8", "replace")
-        after = whole[ends[i] : ends[min(high - 1, i + window)] + 3].decode("utf-8", "replace")
+    def _quoted(before: bytes, after: bytes) -> bool:
+        """Whether quotation marks stand on both sides of a word, with at most four words between."""
+        before, after = before.decode("utf-8", "replace"), after.decode("utf-8", "replace")
         return any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -157,7 +159,7 @@ class ToxicityModel:
 
 def _term_counts(sample: DataFrame) -> DataFrame:
     """``(word, toxic, clean)``: different words before it in toxic and in clean documents."""
-    words = sample.select("label", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("w"))
+    words = sample.select("label", F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+").alias("w"))
     pairs = words.select(
         "label",
         F.inline(F.transform("w", lambda x, i: F.struct(x.alias("word"), F.when(i > 0, F.get("w", i - 1)).alias("before")))),

@@ -10,8 +10,11 @@ above that size is a slice of its own.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,29 @@ def byte_table(members: bytes) -> np.ndarray:
 
 # Tab to carriage return and the space: the separators of plain words.
 WORD_BYTES = ~byte_table(bytes([9, 10, 11, 12, 13, 32]))
-# Letters, digits and everything outside ASCII: words without their punctuation.
-LETTER_BYTES = byte_table(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + bytes(range(128, 256)))
+# ASCII letters and digits, and every byte of longer characters.
+_LETTER_BYTES = byte_table(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + bytes(range(128, 256)))
+
+
+@cache
+def _separators() -> np.ndarray:
+    """A lookup table over code points that is true for all but letters, marks and numbers."""
+    return np.array([unicodedata.category(chr(i))[0] not in "LMN" for i in range(sys.maxunicode + 1)])
+
+
+def letter_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of a UTF-8 text belong to letters, marks or numbers: words without their punctuation."""
+    inside = _LETTER_BYTES[data]
+    for first, end, more in ((0xC2, 0xE0, 1), (0xE0, 0xF0, 2), (0xF0, 0xF5, 3)):
+        at = np.flatnonzero((data >= first) & (data < end))
+        at = at[at + more < len(data)]
+        point = data[at].astype(np.int64) & (0x3F >> more)
+        for i in range(1, more + 1):
+            point = point << 6 | data[at + i] & 0x3F
+        at = at[_separators()[np.minimum(point, sys.maxunicode)]]
+        for i in range(more + 1):
+            inside[at + i] = False
+    return inside
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -156,5 +180,5 @@ def normal_shingles(texts: pa.Array, n: int) -> Iterator[tuple[TextSlice, np.nda
     import pyarrow.compute as pc
 
     for part in slices(pc.utf8_lower(texts)):
-        starts, ends, first = part.spans(LETTER_BYTES[part.data])
+        starts, ends, first = part.spans(letter_bytes(part.data))
         yield part, *shingle_hashes(part.hashes(starts, ends), first, n)

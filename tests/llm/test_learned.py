@@ -1,5 +1,6 @@
 """Held-out accuracy of the learned scores, and chat examples and archives read back."""
 
+import pyarrow as pa
 import pytest
 
 from conftest import sf_dir
@@ -7,7 +8,7 @@ from reelhouse.llm.archives import audit_replicas, pack_records, record_index, w
 from reelhouse.llm.chat_examples import expand, read_turns, trained_text
 from reelhouse.llm.labelled import read_table
 from reelhouse.llm.line_quality import document_quality, learn_line_quality, quality_score
-from reelhouse.llm.toxicity import LexiconAutomaton, document_toxicity, learn_toxicity, toxicity_score
+from reelhouse.llm.toxicity import LexiconAutomaton, ToxicityModel, document_toxicity, learn_toxicity, toxicity_score
 from pyspark.sql import functions as F
 from texts import COLUMNS, rows
 
@@ -27,6 +28,12 @@ def test_automaton_against_edit_distance(words):
     assert {w: automaton.match(w) for w in cases} == cases
 
 
+def test_terms_are_found_beside_typographic_signs():
+    texts = ["l\u2019grobian", "so\u2014grobian\u2026", "\u201cgrobian\u201d", "gr\u00f6bian"]
+    found = ToxicityModel(["grobian"]).features(pa.array(texts))[:, :3] > 0
+    assert found.tolist() == [[True, False, False], [True, False, False], [False, False, True], [False, True, False]]
+
+
 def test_scores_without_labels_and_on_odd_rows(spark):
     docs = spark.createDataFrame(rows(), COLUMNS)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -81,3 +81,14 @@ def test_leaks_match_brute_force(spark):
     got = find_leaks(spark.createDataFrame(docs, COLUMNS), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert len(want) >= 9
+
+
+def test_typographic_signs_separate_words(spark):
+    plain = prose(70, 40).split()
+    plain[10:10], plain[25:25] = ["it's"], ["don't - \"so\""]
+    plain = " ".join(plain)
+    curly = plain.replace("'", "\u2019").replace(" - ", "\u2014").replace('"so"', "\u201cso\u201d").replace(" ", "\u00a0", 5)
+    benchmark = spark.createDataFrame([(1, plain)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, plain), (2, f"{prose(71)} {curly} {prose(72)}"), (3, curly)], "doc_id long, text string")
+    assert {(r.doc_id, r.containment) for r in find_leaks(docs, benchmark).collect()} == {(1, 1.0), (2, 1.0), (3, 1.0)}
+    assert {r.doc_id: r.class_id for r in similar_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
