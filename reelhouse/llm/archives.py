@@ -8,6 +8,10 @@ single root. Two replicas with equal roots are equal. Otherwise only branches
 that differ are followed down, and records are compared in the ranges that the
 descent ends in.
 
+Stored archives are read back for an audit, as records with their byte offsets.
+Every byte of a file belongs to one record. A lost or lengthened record moves
+all later ones, so records are compared by their page and not by their offset.
+
 A range holds a bounded number of bytes, so no group grows with the archive.
 Null urls and pages count as empty.
 """
@@ -20,31 +24,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
 
 RANGE_BYTES = 1 << 16
 FAN_BITS = 4
-RECORD_END = "\r\n\r\n"
+RECORD_START, RECORD_END = "WARC/1.1\r\n", "\r\n\r\n"
 _SCHEMA = "page_id long, archive long, offset long, length long, record string"
 
 
-def warc_record(url: Column, html: Column, captured: str = "1970-01-01T00:00:00Z") -> Column:
-    """A WARC 1.1 resource record without the two line ends that close it."""
+def warc_record(page_id: Column, url: Column, html: Column, captured: str = "1970-01-01T00:00:00Z") -> Column:
+    """A WARC 1.1 resource record without the two line ends that close it; a field of its own names the page."""
+    page_id = F.coalesce(page_id.cast("string"), F.lit(""))
     url, html = F.coalesce(url, F.lit("")), F.coalesce(html, F.lit(""))
-    digest = F.sha2(F.concat_ws("\n", url, html), 256)
+    digest = F.sha2(F.concat_ws("\n", page_id, url, html), 256)
     part = lambda start, length: F.substring(digest, start, length)
     uuid = F.concat_ws("-", part(1, 8), part(9, 4), part(13, 4), part(17, 4), part(21, 12))
     head = [
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Date: " + captured),
+        F.lit(RECORD_START + "WARC-Type: resource\r\nPage-ID: "), page_id,
+        F.lit("\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Date: " + captured),
         F.lit("\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
     ]
     return F.concat(*head, html)
 
 
+def page_records(pages: DataFrame) -> DataFrame:
+    """``page_id, record`` for ``pages`` (``page_id``, ``url``, ``html``)."""
+    return pages.select(
+        F.col("page_id").cast("long").alias("page_id"), warc_record(F.col("page_id"), F.col("url"), F.col("html")).alias("record")
+    )
+
+
 def pack_records(pages: DataFrame) -> DataFrame:
     """``page_id, archive, offset, length, record`` for ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -64,15 +77,61 @@ def pack_records(pages: DataFrame) -> DataFrame:
             )
             offset = int(ends[-1]) if len(ends) else offset
 
-    records = pages.select(F.col("page_id").cast("long").alias("page_id"), warc_record(F.col("url"), F.col("html")).alias("record"))
-    return records.mapInArrow(pack, _SCHEMA).checkpoint()
+    return page_records(pages).mapInArrow(pack, _SCHEMA).checkpoint()
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write packed records as WARC files, one for each partition."""
+    """Write records as WARC files, one for each partition."""
     records.select("record").write.option("lineSep", RECORD_END).text(path)
 
 
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each piece of a file how many bytes of its block come before it."""
+    last, at = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        archive, block, size = (batch[c].to_numpy() for c in ("archive", "block", "size"))
+        starts = np.cumsum(size) - size
+        new = np.ones(len(size), bool)
+        new[0] = (archive[0], block[0]) != last
+        new[1:] = (archive[1:] != archive[:-1]) | (block[1:] != block[:-1])
+        place = starts - np.concatenate([[-at], starts[new]])[np.cumsum(new)]
+        last, at = (archive[-1], block[-1]), int(place[-1] + size[-1])
+        yield batch.append_column("place", pa.array(place, pa.int64()))
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id, archive, offset, length, digest`` of every record in the files that ``write_archives`` made.
+
+    Large files are read in blocks by many tasks. Text before the first record
+    start of a file counts as a record without a page.
+    """
+    checkpoint_root(spark)
+    between = len(RECORD_END) + len(RECORD_START)
+    text, raw = F.col("value"), F.col("value").cast("binary")
+    first, last = text.startswith(RECORD_START), text.endswith(RECORD_END)
+    skip = F.when(first, len(RECORD_START)).otherwise(0)
+    kept = F.octet_length("value") - skip - F.when(last, len(RECORD_END)).otherwise(0)
+    pieces = spark.read.option("lineSep", RECORD_END + RECORD_START).text(path).select(
+        F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).cast("long").alias("archive"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("_metadata.file_size").alias("file_size"),
+        (F.octet_length("value") + between).cast("long").alias("size"),
+        F.regexp_extract("value", r"\A(?:WARC/1\.1\r\n)?WARC-Type: resource\r\nPage-ID: (-?[0-9]+)\r\n", 1).try_cast("long").alias("page_id"),
+        F.sha2(F.substring(raw, skip + 1, kept), 256).alias("digest"),
+    )
+    schema = "archive long, block long, file_size long, size long, page_id long, digest string, place long"
+    placed = pieces.mapInArrow(_place, schema).checkpoint()
+    earlier = Window.partitionBy("archive").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("archive", "block").agg(F.sum("size").alias("bytes")).select(
+        "archive", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before")
+    )
+    start = F.col("before") + F.col("place")
+    offset = F.greatest(start - len(RECORD_START), F.lit(0))
+    end = F.least(start + F.col("size") - len(RECORD_START), F.col("file_size"))
+    return placed.join(blocks, ["archive", "block"]).select("page_id", "archive", offset.alias("offset"), (end - offset).alias("length"), "digest")
+
+
 def record_index(records: DataFrame) -> DataFrame:
     """Place and SHA-256 digest of every record."""
     return records.select("page_id", "archive", "offset", "length", F.sha2("record", 256).alias("digest"))
@@ -115,9 +174,20 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
             ours, theirs = under(ours), under(theirs)
         both = ours.join(theirs.withColumnRenamed("digest", "other"), "node", "full")
         suspects = both.filter(~F.col("digest").eqNullSafe(F.col("other"))).select("node").checkpoint()
-    near = lambda index: _with_range(index, bits).join(suspects, "node", "left_semi")
-    ours = near(primary).select("archive", "offset", F.col("page_id").alias("ours"), F.col("digest").alias("expected"))
-    theirs = near(replica).select("archive", "offset", F.col("page_id").alias("theirs"), F.col("digest").alias("found"))
-    both = ours.join(theirs, ["archive", "offset"], "full").filter(~F.col("expected").eqNullSafe(F.col("found")))
-    problem = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
-    return both.select(F.coalesce("ours", "theirs").alias("page_id"), "archive", "offset", problem.alias("problem"), "expected", "found")
+    # Of records with the same page in an archive, the first is compared with the first, and so on.
+    same = Window.partitionBy("archive", "page_id").orderBy("offset")
+    near = lambda index: _with_range(index, bits).join(suspects, "node", "left_semi").withColumn("copy", F.row_number().over(same))
+    ours = near(primary).select("archive", "page_id", "copy", F.struct("offset", "length", "digest").alias("ours"))
+    theirs = near(replica).select(
+        F.col("archive").alias("archive_"), F.col("page_id").alias("page_id_"), F.col("copy").alias("copy_"),
+        F.struct("offset", "length", "digest").alias("theirs"),
+    )
+    match = (F.col("archive") == F.col("archive_")) & F.col("page_id").eqNullSafe(F.col("page_id_")) & (F.col("copy") == F.col("copy_"))
+    equal = lambda name: F.col(f"ours.{name}").eqNullSafe(F.col(f"theirs.{name}"))
+    both = ours.join(theirs, match, "full").filter(~(equal("length") & equal("digest")))
+    problem = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
+    return both.select(
+        F.coalesce("page_id", "page_id_").alias("page_id"), F.coalesce("archive", "archive_").alias("archive"),
+        F.coalesce("ours.offset", "theirs.offset").alias("offset"), problem.alias("problem"),
+        F.col("ours.digest").alias("expected"), F.col("theirs.digest").alias("found"),
+    )

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from conftest import sf_dir
-from reelhouse.llm.archives import audit_replicas, pack_records, record_index, write_archives
+from reelhouse.llm.archives import audit_replicas, pack_records, read_index, record_index, write_archives
 from reelhouse.llm.chat_examples import expand, read_turns, trained_text
 from reelhouse.llm.labelled import read_table
 from reelhouse.llm.line_quality import document_quality, learn_line_quality, quality_score
@@ -71,3 +71,22 @@ def test_audit_finds_exactly_the_damage(spark, tmp_path):
     assert sum(f.n for f in files) == records.agg(F.sum("length")).first()[0]
     empty = record_index(pack_records(pages.limit(0)))
     assert audit_replicas(empty, empty).count() == 0
+
+
+def test_stored_archives_are_read_back_and_audited(spark, tmp_path):
+    html = F.concat(F.repeat(F.lit("é<p>\r\n\r\n"), (F.col("id") % 90).cast("int")), F.lit("end"))
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"), html.alias("html"))
+    records = pack_records(pages.repartition(3))
+    write_archives(records, str(tmp_path / "primary"))
+    # Made-up damage: one record changed, one lost and one longer, which moves those behind them.
+    record = F.when(F.col("page_id") == 7, F.regexp_replace("record", "end$", "eNd")).when(F.col("page_id") == 8, F.concat("record", F.lit("\r\n\r\n")))
+    write_archives(records.filter("page_id != 100").withColumn("record", F.coalesce(record, "record")), str(tmp_path / "replica"))
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        primary, replica = (read_index(spark, str(tmp_path / name)) for name in ("primary", "replica"))
+        place = ["page_id", "archive", "offset", "length"]
+        assert sorted(primary.select(place).collect()) == sorted(records.select(place).collect())
+        assert {(r.page_id, r.problem) for r in audit_replicas(primary, replica).collect()} == {(7, "changed"), (8, "changed"), (100, "missing")}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
