@@ -15,6 +15,7 @@ Null and empty texts hold no term and get the score of such texts.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,7 +30,9 @@ from reelhouse.session import checkpoint_root
 
 MIN_TERM, MIN_FUZZY = 4, 5
 FEATURES = ["exact", "misspelled", "quoted", "density"]
-_QUOTES = tuple("\"“”„«»‘’`")
+# Languages open and close with different signs, so their sides decide; an apostrophe has a letter on its outer side.
+_OPENING = re.compile(r"(?<!\w)(?:[\"“”„‘’`»](?=\S)|«)")
+_CLOSING = re.compile(r"(?:(?<=\S)[\"“”‘’`«]|»)(?!\w)")
 
 
 class LexiconAutomaton:
@@ -138,10 +141,10 @@ class ToxicityModel:
             kinds = np.array([self.match(whole[a:b].decode("utf-8", "replace")) for a, b in spans], np.int8)[word]
             for i in np.flatnonzero(kinds):
                 row = int(np.searchsorted(first, i, "right") - 1)
-                # From the word before the window, or the text's start, to the word after it, or the text's end.
-                low = ends[i - 5] if i - 5 >= first[row] else part.offsets[row]
-                high = starts[i + 5] if i + 5 < first[row + 1] else part.offsets[row + 1]
-                column = 2 if self._quoted(whole[low : starts[i]], whole[ends[i] : high]) else 2 - int(kinds[i])
+                # With the words around the window, whose letters tell apostrophes from quotation marks.
+                low = starts[i - 5] if i - 5 >= first[row] else part.offsets[row]
+                high = ends[i + 5] if i + 5 < first[row + 1] else part.offsets[row + 1]
+                column = 2 if self._quoted(whole[low : ends[i]], whole[starts[i] : high]) else 2 - int(kinds[i])
                 out[part.first_row + row, column] += 1
             at = slice(part.first_row, part.first_row + part.rows)
             out[at, 3] = 1000 * out[at, :2].sum(axis=1) / np.maximum(np.diff(first), 1)
@@ -149,9 +152,9 @@ class ToxicityModel:
 
     @staticmethod
     def _quoted(before: bytes, after: bytes) -> bool:
-        """Whether quotation marks stand on both sides of a word, with at most four words between."""
+        """Whether a quotation opens in the text up to a word and closes in the text from it on."""
         before, after = before.decode("utf-8", "replace"), after.decode("utf-8", "replace")
-        return any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
+        return bool(_OPENING.search(before) and _CLOSING.search(after))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.features(texts) @ self.weights + self.bias)))

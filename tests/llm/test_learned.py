@@ -34,6 +34,13 @@ def test_terms_are_found_beside_typographic_signs():
     assert found.tolist() == [[True, False, False], [True, False, False], [False, False, True], [False, True, False]]
 
 
+def test_apostrophes_are_no_quotation_marks():
+    plain = ["don\u2019t be a grobian, it\u2019s bad", "the boys\u2019 grobian and the girls\u2019 dog", "grobian"]
+    quoted = ["he said \u201cyou grobian\u201d to me", "\u201egrobian\u201c", "\u00ab\u00a0grobian\u00a0\u00bb", '"grobian"', "so \u2018a grobian\u2019."]
+    found = ToxicityModel(["grobian"]).features(pa.array(plain + quoted))[:, 2] > 0
+    assert found.tolist() == [False] * len(plain) + [True] * len(quoted)
+
+
 def test_scores_without_labels_and_on_odd_rows(spark):
     docs = spark.createDataFrame(rows(), COLUMNS)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
