@@ -22,7 +22,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby, pairwise
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,32 +32,33 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
 
-LETTERS = r"[A-Za-zÀ-ÿ]++"
-LIST_WORDS = 20_000
+LETTERS = "A-Za-zÀ-ÿ"
+MIN_LETTERS = 5
+LIST_WORDS = 50
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LAST = "\U0010ffff"
 
 
-def letter_runs(text: Column | str) -> Column:
-    """All runs of Latin letters in a text, with A to Z in lower case."""
+def letter_runs(text: Column | str, min_letters: int = 1) -> Column:
+    """All runs of at least ``min_letters`` Latin letters in a text, with A to Z in lower case."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(LETTERS), F.lit(0))
+    return F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(f"[{LETTERS}]{{{min_letters},}}+"), F.lit(0))
 
 
-def vocabulary(words: DataFrame, min_letters: int = 5, min_count: int = 3) -> DataFrame:
+def vocabulary(words: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = 3) -> DataFrame:
     """``word, n``: the words of ``words`` (``word``) that are long and frequent enough."""
     counted = words.filter(F.length("word") >= min_letters).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counted.filter(F.col("n") >= min_count)
 
 
 def _lists(words: DataFrame, list_words: int) -> DataFrame:
-    """``list, low, size, word, n``: every word in all lists in which near words may stand.
+    """``list, low, high, size, part, word, n``: every word in all lists in which near words may stand.
 
     A list compares words of ``size`` letters with each other and with words one
     letter shorter. Its words agree in the first ``low`` letters and in those
-    behind the place ``high``, counted for the longer words.
+    behind the place ``high``, counted for the longer words. ``part`` is what
+    lies between.
     """
-    after = F.col("size") - F.col("high")
     key = F.xxhash64("size", "low", "high", F.expr("left(word, low)"), F.expr("right(word, size - high)"))
 
     def halves(lists: DataFrame) -> DataFrame:
@@ -70,65 +73,53 @@ def _lists(words: DataFrame, list_words: int) -> DataFrame:
         long = open_lists.filter(F.col("high") - F.col("low") > 1).groupBy("list").count().filter(F.col("count") > list_words).select("list")
         long = long.checkpoint()
         if long.isEmpty():
-            return open_lists if done is None else done.unionByName(open_lists)
+            lists = open_lists if done is None else done.unionByName(open_lists)
+            return lists.withColumn("part", F.expr("substring(word, low + 1, length(word) - size + high - low)"))
         short = open_lists.join(long, "list", "left_anti")
         done = short if done is None else done.unionByName(short)
         open_lists = halves(open_lists.join(long, "list", "left_semi")).checkpoint()
 
 
-def _next_row(row: tuple[int, int, int], i: int, letter: str, word: str) -> tuple[int, int, int]:
-    """The row of the edit matrix behind the ``i``-th letter of a listed word: its cells beside the diagonal."""
-    size = len(word)
-    match = lambda j: 0 if 0 < j <= size and word[j - 1] == letter else 1
-    left = min(row[0] + match(i - 1), row[1] + 1) if i > 0 else 2
-    here = min(row[1] + match(i), left + 1, row[2] + 1) if i <= size else 2
-    right = min(row[2] + match(i + 1), here + 1) if i + 1 <= size else 2
-    return min(left, 2), min(here, 2), min(right, 2)
+@cache
+def _next_row(row: tuple[int, int, int], left: bool, here: bool, right: bool) -> tuple[int, int, int]:
+    """The edit matrix's next row beside the diagonal, from which of the three letters match; 2 stands for more than one edit."""
+    first = min(row[0] + (not left), row[1] + 1, 2)
+    second = min(row[1] + (not here), first + 1, row[2] + 1, 2)
+    return first, second, min(row[2] + (not right), second + 1, 2)
 
 
-def near_pairs(words: list[str], start: int = 0) -> Iterator[tuple[int, int]]:
-    """Positions of the words in a sorted list that are one edit apart, each pair once.
-
-    All words agree in their first ``start`` letters.
-    """
-    shared = [0]
-    for a, b in pairwise(words):
-        n = start
-        while n < len(a) and n < len(b) and a[n] == b[n]:
-            n += 1
-        shared.append(n)
+def near_pairs(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Positions of the words in a sorted list that are one edit apart, each pair once."""
+    shared = [0, *(len(commonprefix(pair)) for pair in pairwise(words))]
+    beyond = "\0" * (max(map(len, words), default=0) + 1)
     for at, word in enumerate(words):
-        # rows[k] belongs to the first start + k letters of the listed word.
-        rows, other = [(1 if start else 2, 0, 1)], at + 1
-        valid = start
+        # The k-th row belongs to the first k letters of the listed word.
+        rows, other, letters = [(2, 0, 1)], at + 1, f"\0{word}{beyond}"
         while other < len(words):
             listed = words[other]
-            depth = valid = min(valid, shared[other]) if other > at + 1 else start
-            del rows[depth - start + 1 :]
-            while depth < len(listed):
-                depth += 1
-                row = _next_row(rows[-1], depth, listed[depth - 1], word)
-                if min(row) > 1:
+            if other > at + 1:
+                del rows[shared[other] + 1 :]
+            for depth in range(len(rows), len(listed) + 1):
+                letter = listed[depth - 1]
+                row = _next_row(rows[-1], letters[depth - 1] == letter, letters[depth] == letter, letters[depth + 1] == letter)
+                if 0 not in row and 1 not in row:
+                    # No word that goes on from these letters is near.
+                    other = bisect_left(words, listed[:depth] + _LAST, other + 1)
                     break
                 rows.append(row)
             else:
                 gap = len(word) - len(listed)
                 if abs(gap) <= 1 and rows[-1][gap + 1] == 1:
                     yield at, other
-                valid = depth
                 other += 1
-                continue
-            # No word that goes on from these letters is near.
-            other = bisect_left(words, listed[:depth] + _LAST, other + 1)
-            valid = depth - 1
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near words of every list; the rows come sorted by list and word."""
+    """Near words of every list; the rows come sorted by list and part."""
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(batch[c].to_pylist() for c in ("list", "low", "high", "size", "word", "n")), strict=True)
+            yield from zip(*(batch[c].to_pylist() for c in ("list", "size", "low", "high", "part", "word", "n")), strict=True)
 
     def write(found: list[tuple]) -> pa.RecordBatch:
         columns = zip(*found, strict=True) if found else [[], [], []]
@@ -140,14 +131,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = list(entries)
         if len(entries) < 2:
             continue
-        _, low, high, size = entries[0][:4]
-        words, counts = [e[4] for e in entries], [e[5] for e in entries]
-        for i, j in near_pairs(words, low):
-            a, b = words[i], words[j]
+        _, size, low, high = entries[0][:4]
+        for i, j in near_pairs([e[4] for e in entries]):
+            (a, count_a), (b, count_b) = entries[i][5:], entries[j][5:]
             # A pair can meet in several lists; it counts where its first difference lies.
-            first = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-            if max(len(a), len(b)) == size and low <= first < high:
-                found += [(a, b, counts[j]), (b, a, counts[i])]
+            if max(len(a), len(b)) == size and low <= len(commonprefix((a, b))) < high:
+                found += [(a, b, count_b), (b, a, count_a)]
         if len(found) > 10_000:
             yield write(found)
             found = []
@@ -157,8 +146,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     """``word, near, near_n``: every word of ``words`` (``word``, ``n``) with each word one edit away and its count."""
     checkpoint_root(words.sparkSession)
-    lists = _lists(words, list_words).repartition("list").sortWithinPartitions("list", "size", "low", "high", "word")
-    return lists.select("list", "low", "high", "size", "word", "n").mapInArrow(_scan, "word string, near string, near_n long")
+    lists = _lists(words, list_words).repartition("list").sortWithinPartitions("list", "size", "low", "high", "part")
+    return lists.select("list", "size", "low", "high", "part", "word", "n").mapInArrow(_scan, "word string, near string, near_n long")
 
 
 def spelling_forms(words: DataFrame, min_ratio: float = 2.0, list_words: int = LIST_WORDS) -> DataFrame:

@@ -23,11 +23,11 @@ def variants(n, seed=0, letters="abé", longest=12):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.sets(st.text("abc", max_size=6), max_size=30), st.sampled_from(["", "q", "ab", "aaa"]))
-def test_scan_finds_all_pairs(words, start):
-    words = sorted(start + w for w in words)
+@given(st.sets(st.text("abc", max_size=6), max_size=30))
+def test_scan_finds_all_pairs(words):
+    words = sorted(words)
     want = {(i, j) for j in range(len(words)) for i in range(j) if one_edit(words[i], words[j])}
-    got = list(near_pairs(words, len(start)))
+    got = list(near_pairs(words))
     assert len(got) == len(set(got))
     assert set(got) == want
 
