@@ -23,13 +23,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.bpe import Codec, read_definition, tokenizer_file
@@ -42,10 +43,7 @@ SPACE_MARK = "▁"
 KEPT_WORDS = 500_000
 # Pairs whose counts are sent to every task: those that make up at least this part of all pairs, hence no more of them.
 FREQUENT_PAIRS = 200_000
-ALIGNED = (
-    "struct<n_a: long, n_b: long, n_groups: long, n_links: long, alignment: string, "
-    "pairs: array<struct<a: int, b: int, links: long>>>"
-)
+ALIGNED = "n_a long, n_b long, n_groups long, n_links long, alignment string, pairs array<struct<a: int, b: int, links: long>>"
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -215,11 +213,12 @@ class Aligner:
             ["n_a", "n_b", "n_groups", "n_links", "alignment", "pairs"],
         )
 
-    def align(self, texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("").cast(pa.string())
+    def align(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """The alignments of all texts, a slice at a time, so that memory does not grow with their number."""
+        texts = texts.fill_null("")
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-        parts = [self._align_slice(part, spaced.slice(part.first_row, part.rows)) for part in slices(spaced)]
-        return pa.concat_arrays(parts) if parts else self._align_slice(TextSlice(np.zeros(0, np.uint8), np.zeros(1, np.int64), 0), spaced)
+        for part in slices(spaced):
+            yield self._align_slice(part, spaced.slice(part.first_row, part.rows))
 
 
 @lru_cache(maxsize=1)
@@ -228,8 +227,8 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def align(text: Column | str, definition: str, model: bytes) -> Column:
-    """``ALIGNED`` for each text: token and group counts, the groups as text, and the linked ids.
+def align(documents: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """``doc_id`` and ``ALIGNED`` for ``documents`` (``doc_id``, ``text``): counts, the groups as text, and linked ids.
 
     ``definition`` is a byte-level BPE file's text, whose side is called a, and
     ``model`` a piece model's bytes, side b. Side a encodes the text behind one
@@ -237,10 +236,15 @@ def align(text: Column | str, definition: str, model: bytes) -> Column:
     ``pairs`` has each pair of ids once, with the number of its links.
     """
 
-    def aligned(texts: pa.Array) -> pa.Array:
-        return _aligner(definition, model).align(texts)
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for part in _aligner(definition, model).align(batch["text"]):
+                ids = batch["doc_id"].slice(row, len(part))
+                yield pa.RecordBatch.from_arrays([ids, *part.flatten()], ["doc_id", *part.type.names])
+                row += len(part)
 
-    return F.arrow_udf(aligned, ALIGNED)(text)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, f"doc_id long, {ALIGNED}")
 
 
 def pair_documents(aligned: DataFrame) -> DataFrame:
@@ -273,11 +277,10 @@ def alignment_report(documents: DataFrame, definition: str, model: bytes) -> Dat
     """One row for each document: its groups and links, and how well the corpus supports the links."""
     spark = documents.sparkSession
     checkpoint_root(spark)
-    digest = F.when(F.col("t.n_a") > 0, F.sha2("t.alignment", 256)).otherwise("")
+    digest = F.when(F.col("n_a") > 0, F.sha2("alignment", 256)).otherwise("")
     path = new_work_dir(spark, "aligned")
-    documents.select("doc_id", align("text", definition, model).alias("t")).select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-        "t.n_a", "t.n_b", "t.n_groups", "t.n_links", digest.alias("groups_sha256"), "t.pairs",
+    align(documents, definition, model).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs"
     ).write.parquet(path)
     aligned = spark.read.parquet(path)
     support = link_support(aligned, pair_documents(aligned).checkpoint())

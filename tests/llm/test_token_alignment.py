@@ -78,10 +78,10 @@ def test_small_memory_gives_the_same_tokens(files, monkeypatch):
     import pyarrow as pa
 
     texts = pa.array([r[1] for r in rows()] + ODD)
-    whole = Aligner(*files).align(texts)
+    whole = pa.concat_arrays(Aligner(*files).align(texts))
     monkeypatch.setattr("reelhouse.llm.token_alignment.KEPT_WORDS", 10)
     again = Aligner(*files)
-    assert all(again.align(texts[i : i + 1])[0].as_py() == whole[i].as_py() for i in range(len(texts)))
+    assert all(next(again.align(texts[i : i + 1]))[0].as_py() == whole[i].as_py() for i in range(len(texts)))
 
 
 @given(st.lists(st.integers(1, 5), min_size=1, max_size=40), st.randoms())
