@@ -102,10 +102,13 @@ def genre_records(c: Column | str) -> Column:
     wrong kind is null inside its record.
     """
     c = _col(c)
-    # JSON parsing would turn a number into text; a name that is no string is null.
-    named = F.regexp_replace(c, r"""([{,]\s*['"]name['"]\s*:\s*)-?[0-9]+(?=\s*[,}])""", "$1null")
-    parsed = F.from_json(named, GENRE_LIST, {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
-    return F.when(c.rlike(RECORD_LIST_PATTERN), parsed)
+    options = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+    parsed = F.from_json(c, GENRE_LIST, options)
+    # Asked for text, the JSON reader also takes a number. Asked for a number, it takes nothing else, which tells them apart.
+    numbers = F.from_json(c, "array<struct<name: double>>", options | {"allowNonNumericNumbers": "false"})
+    text_only = F.zip_with(parsed, numbers, lambda r, n: F.struct(r["id"].alias("id"), F.when(n["name"].isNull(), r["name"]).alias("name")))
+    may_be_number = c.rlike(r"""name['"]\s*:\s*-?[0-9]""")
+    return F.when(c.rlike(RECORD_LIST_PATTERN), F.when(may_be_number, text_only).otherwise(parsed))
 
 
 def _literal_records(text: str | None):

@@ -130,6 +130,7 @@ def upsert_keep_surrogate(
     id_col: str,
     columns: Sequence[str],
     inserted_partitions: int | None = None,
+    highest_id: int | None = None,
 ) -> DataFrame:
     """Upsert on a natural key while keeping issued ids.
 
@@ -140,12 +141,13 @@ def upsert_keep_surrogate(
     When ``target`` is bucketed on ``keys`` both joins read it bucket by
     bucket and only the batch is shuffled. ``inserted_partitions`` hashes the
     inserted rows on the key into that many partitions, so a bucketed write
-    of the result produces one file per bucket for them too.
+    of the result produces one file per bucket for them too. ``highest_id`` is
+    the highest id issued so far, where ``target`` is only a part of the table.
     """
     keys = list(keys)
     updated = update_from(target, stage, keys, columns)
     fresh = stage.join(target.select(*keys), keys, "left_anti")
-    base = target.agg(F.max(id_col)).first()[0] or 0
+    base = highest_id if highest_id is not None else target.agg(F.max(id_col)).first()[0] or 0
     carry = [c for c in target.columns if c not in (*keys, id_col)]
     inserted = number_in_key_order(fresh, keys, id_col, int(base), carry=carry).select(*target.columns)
     if inserted_partitions:

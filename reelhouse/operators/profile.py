@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.session import new_work_dir
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """``(row_count)`` as a one-row frame."""
@@ -108,6 +110,23 @@ def preview_rows(df: DataFrame, order: Sequence[str | Column], n: int) -> DataFr
     return df.orderBy(*order).limit(n)
 
 
-def value_at(df: DataFrame, order: Sequence[str | Column], column: str, position: int) -> DataFrame:
-    """One column's value at a 0-based row position in an explicit order."""
-    return df.orderBy(*order).offset(position).limit(1).select(column)
+def value_at(df: DataFrame, order: Sequence[str | Column], column: str, position: int, near: int = 10_000) -> DataFrame:
+    """One column's value at a 0-based row position in an explicit order.
+
+    A position below ``near`` is a small top-n. Any other is found by counting:
+    rows are stored in ranges of the order, the ranges' sizes tell which of them
+    holds the position, and only that one is read and sorted.
+    """
+    if position < near:
+        return df.orderBy(*order).offset(position).limit(1).select(column)
+    spark = df.sparkSession
+    part, path = "_range" + "_" * max(map(len, df.columns)), new_work_dir(spark, "ranges")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(ranges, *order).withColumn(part, F.spark_partition_id()).write.partitionBy(part).parquet(path)
+    stored = spark.read.schema(T.StructType([*df.schema.fields, T.StructField(part, T.IntegerType())])).parquet(path)
+    sizes, before = {r[0]: r[1] for r in stored.groupBy(part).count().collect()}, 0
+    for number in sorted(sizes):
+        if position < before + sizes[number]:
+            return stored.filter(F.col(part) == number).orderBy(*order).offset(position - before).limit(1).select(column)
+        before += sizes[number]
+    return df.select(column).limit(0)

@@ -1,6 +1,6 @@
 """Reports on the movie catalogue that read more than the dimension's own columns.
 
-They find movies entered under several ids, compare the two ways of reading
+They find movies entered under several ids and repair them, compare the two ways of reading
 genre lists, publish one wide row per movie, and measure what goes with a
 movie's success.
 
@@ -10,16 +10,22 @@ movie before they meet it.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import literal_records, parse_integer
+from reelhouse.operators.dedupe import keep_min_per_key
 from reelhouse.operators.graph import connected_components
 from reelhouse.plans import staging
 from reelhouse.plans.analytics import inflation_report
 from reelhouse.plans.inputs import StagedInputs
+from reelhouse.plans.warehouse import Warehouse, merge_published
+from reelhouse.schemas import TABLES_BY_NAME
+from reelhouse.session import checkpoint_root
+from reelhouse.sources.exports import read_export_table
 
 IMDB_PATTERN = r"^tt[0-9]+\z"
 
@@ -51,6 +57,49 @@ def duplicate_movie_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return canonical_ids(first.metadata_raw.select(*columns).unionByName(later.metadata_raw.select(*columns)))
 
 
+def _under_canonical_ids(rows: DataFrame, canonical: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the duplicate movie ids of ``column`` replaced."""
+    ids = canonical.select(F.col("movie_id").alias(column), "canonical_id")
+    return rows.join(ids, column, "left").withColumn(column, F.coalesce("canonical_id", column)).select(*rows.columns)
+
+
+def repair_duplicate_movies(warehouse: Warehouse, ratings: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Put movies that stand under several ids under one, in ratings, movies and bridge, published in one switch.
+
+    ``ratings`` and ``metadata`` are all exports that the warehouse was loaded
+    from: the fact keeps no times, and of a user's ratings of one movie under
+    two ids the later counts. Such a pair keeps its lowest id. Repairing again
+    changes nothing. Returns the repaired fact.
+    """
+    spark, spec = warehouse.spark, TABLES_BY_NAME["ratings"]
+    checkpoint_root(spark)
+    canonical, base = canonical_ids(metadata).checkpoint(), warehouse.latest_commit()
+    table = lambda name: _under_canonical_ids(warehouse.table(name, base), canonical, "movie_id")
+    latest = staging.ratings_fact(_under_canonical_ids(ratings, canonical, "movieId"))
+    issued = table("ratings").groupBy(*spec.key).agg(F.min(spec.surrogate).alias(spec.surrogate))
+    repaired = {
+        "ratings": issued.join(latest, list(spec.key)).select(*spec.columns),
+        "movies": keep_min_per_key(table("movies"), ["movie_id"], staging.movie_survivor_order()).select(*staging.MOVIE_COLUMNS),
+        "movie_genre": table("movie_genre").distinct(),
+    }
+    run = f"repair-{uuid.uuid4().hex[:12]}"
+    warehouse.publish({name: warehouse.write_version(name, rows, run) for name, rows in repaired.items()}, run, base)
+    return warehouse.table("ratings")
+
+
+def duplicate_movie_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ratings of both exports in a warehouse whose duplicate movies were put under one id each."""
+    ratings = [read_export_table(spark, source_dir, name, "ratings") for name in ("ratings", "rating_updates")]
+    metadata = [read_export_table(spark, source_dir, name, "movies_metadata") for name in ("movies_metadata", "metadata_updates")]
+    tables = [
+        {"ratings": staging.ratings_fact(r), "movies": staging.movie_dimension(m), "movie_genre": staging.movie_genre_bridge(m)}
+        for r, m in zip(ratings, metadata, strict=True)
+    ]
+    warehouse = merge_published(spark, *tables)
+    repaired = repair_duplicate_movies(warehouse, ratings[0].unionByName(ratings[1]), metadata[0].unionByName(metadata[1]))
+    return repaired.select("user_id", "movie_id", "rating")
+
+
 def literal_bridge(metadata: DataFrame) -> DataFrame:
     """Each (movie_id, genre_id) pair that the Python-literal reader finds, and whether the strict reader has it too."""
     records = metadata.select(parse_integer("id").alias("movie_id"), F.explode(literal_records("genres")).alias("_g"))
@@ -134,6 +183,13 @@ link AS (SELECT DISTINCT a.movie_id AS a, b.movie_id AS b FROM ids a JOIN ids b
 reach AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reach r JOIN link l ON l.a = r.b)
 SELECT a AS movie_id, min(b) AS canonical_id, count(DISTINCT b) AS id_count FROM reach GROUP BY a"""
 
+DUPLICATE_MOVIE_REPAIR_SQL = f"""
+WITH canonical AS ({DUPLICATE_MOVIE_IDS_SQL}),
+events AS (SELECT userId, coalesce(canonical_id, movieId) AS movieId, rating, "timestamp"
+           FROM (SELECT * FROM ratings UNION ALL SELECT * FROM rating_updates) r LEFT JOIN canonical c ON c.movie_id = r.movieId),
+{staging.ratings_fact_ctes("events", "fact")}
+SELECT user_id, movie_id, rating FROM fact"""
+
 MOVIE_REPORT_TABLE_SQL = f"""
 WITH {staging.kept_ctes()}, {staging.movies_ctes()}, {staging.genre_ctes()}, {staging.cpi_ctes()},
 named AS (SELECT b.movie_id, list_sort(list(DISTINCT g.genre_name)) AS genres

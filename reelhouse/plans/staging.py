@@ -109,6 +109,17 @@ def parse_movie_columns(metadata: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     )
 
 
+def typed_metadata(metadata: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Everything the tables take from metadata text: the ten movie columns and ``genre_records``.
+
+    A frame that is typed already stays as it is, so that several tables can be
+    built from one stored parse.
+    """
+    if "genre_records" in metadata.columns:
+        return metadata
+    return parse_movie_columns(metadata.withColumn("genre_records", genre_records("genres")), ("genre_records", *carry))
+
+
 # Order that decides which complete row survives for a movie id: the highest
 # vote_count, then the other columns ascending in output order.
 def movie_survivor_order():
@@ -138,7 +149,7 @@ def movie_dimension(metadata: DataFrame, check_lengths: bool = True, carry: tupl
     ``carry`` keeps raw metadata columns of the surviving row next to the ten
     (they only break ties after the ten columns).
     """
-    complete = parse_movie_columns(metadata, carry).dropna(how="any", subset=MOVIE_COLUMNS)
+    complete = typed_metadata(metadata, carry).dropna(how="any", subset=MOVIE_COLUMNS)
     padded = pad_text(complete, MOVIES_TABLE.pad_to)
     order = movie_survivor_order() + [F.col(c) for c in carry]
     movies = keep_min_per_key(padded, ["movie_id"], order).select(*MOVIE_COLUMNS, *carry)
@@ -152,9 +163,9 @@ def genre_pairs(metadata: DataFrame) -> DataFrame:
 
     ``movie_id`` is null when the row's id text is not an integer.
     """
-    return metadata.select(
-        parse_integer("id").alias("movie_id"), F.explode(genre_records("genres")).alias("_g")
-    ).select("movie_id", F.col("_g.id").alias("genre_id"), F.col("_g.name").alias("genre_name"))
+    return typed_metadata(metadata).select("movie_id", F.explode("genre_records").alias("_g")).select(
+        "movie_id", F.col("_g.id").alias("genre_id"), F.col("_g.name").alias("genre_name")
+    )
 
 
 def genre_dimension(metadata: DataFrame) -> DataFrame:
@@ -189,7 +200,7 @@ def date_dimension(metadata: DataFrame, require_complete: bool = False) -> DataF
     """
     if require_complete:
         metadata = complete_rows(metadata)
-    dates = metadata.select(parse_iso_date("release_date").alias("release_date")).dropna().distinct()
+    dates = typed_metadata(metadata).select("release_date").dropna().distinct()
     parts = date_parts("release_date")
     return dates.select("release_date", *[parts[c].alias(c) for c in DATE_TABLE.columns[1:]])
 

@@ -7,7 +7,9 @@ Layout under the warehouse ``root`` (any Hadoop URI)::
     commits/<seq>.json          one file per publish: table -> version folder
 
 A table's published version is the one named by the newest commit file, and
-the catalog table ``<namespace>.<table>`` points at it. A refresh writes every
+the catalog table ``<namespace>.<table>`` points at it. The ratings fact is
+stored in hash buckets, and a version of it may take some buckets from one
+folder and some from another. A refresh writes every
 merged table to a new version folder, checks it, and only then writes one
 commit file naming all six; :meth:`Warehouse.table` follows that file, so it
 shows all tables of one run or of the previous one, even when a run stopped
@@ -18,18 +20,20 @@ unreferenced folders behind (see :meth:`Warehouse.unused_folders`), so a
 restart simply runs again.
 
 Scale notes. A refresh rewrites each table that its batch changes, and keeps
-the version of the others. The dimensions are small; the ratings fact is one sort-merge join of the published fact with the
-staged batch on the composite key (no hot key: pairs are unique), and new
-pairs are numbered with the partition-parallel
-:func:`reelhouse.operators.merge.number_in_key_order`.
+the version of the others. The dimensions are small. Of the ratings fact only
+the buckets that hold a changed or new pair are read and written again; the
+commit file says which folder holds which bucket. New pairs are numbered with
+the partition-parallel :func:`reelhouse.operators.merge.number_in_key_order`,
+from the highest id ever issued, which the commit file keeps.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +43,13 @@ from reelhouse.operators.constraints import ConstraintViolation, cast_and_pad, c
 from reelhouse.operators.quality import quality_gate
 from reelhouse.plans import staging
 from reelhouse.schemas import TABLES_BY_NAME, WAREHOUSE_TABLES, TableSpec
-from reelhouse.session import new_work_dir
+from reelhouse.session import checkpoint_root, new_work_dir
 from reelhouse.sources.exports import read_export_table
 from reelhouse.sources.filesystem import FileSystem
 
 TABLE_NAMES = tuple(t.name for t in WAREHOUSE_TABLES)
+# Where a table's rows are: one folder, or folders with the buckets that count in each.
+Version = str | dict[str, list[int]]
 
 
 def _run_id() -> str:
@@ -84,14 +90,20 @@ class Warehouse:
         return f"{self.root}/commits"
 
     def latest_commit(self) -> dict:
-        """The newest commit: ``{"seq": n, "run": id, "tables": {name: path}}``."""
+        """The newest commit: ``{"seq": n, "run": id, "tables": {name: version}, "highest_id": n}``."""
         names = [n for n in self.fs.list_names(self._commit_dir()) if n.endswith(".json") and not n.startswith(".")]
         if not names:
-            return {"seq": 0, "run": None, "tables": {}}
-        return json.loads(self.fs.read_text(f"{self._commit_dir()}/{max(names)}"))
+            return {"seq": 0, "run": None, "tables": {}, "highest_id": 0}
+        return self.read_commit(int(max(names).removesuffix(".json")))
 
-    def _commit(self, tables: Mapping[str, str], run: str, base: Mapping) -> dict:
-        record = {"seq": base["seq"] + 1, "run": run, "tables": dict(tables), "fact_buckets": self.fact_buckets}
+    def read_commit(self, seq: int) -> dict:
+        """The commit with this number."""
+        return json.loads(self.fs.read_text(f"{self._commit_dir()}/{seq:012d}.json"))
+
+    def _commit(self, tables: Mapping[str, Version], run: str, base: Mapping, highest_id: int) -> dict:
+        record = {
+            "seq": base["seq"] + 1, "run": run, "tables": dict(tables), "fact_buckets": self.fact_buckets, "highest_id": highest_id,
+        }
         path = f"{self._commit_dir()}/{record['seq']:012d}.json"
         self.fs.mkdirs(self._commit_dir())
         if not self.fs.write_new_text(path, json.dumps(record, sort_keys=True)):
@@ -114,9 +126,12 @@ class Warehouse:
             location = published.get(spec.name) or self._empty_version(spec)
             self._point(spec, location)
 
+    def _empty_path(self, spec: TableSpec) -> str:
+        return f"{self.root}/tables/{spec.name}/empty"
+
     def _empty_version(self, spec: TableSpec) -> str:
         """An empty folder: the catalog declares the schema, so no file is needed."""
-        path = f"{self.root}/tables/{spec.name}/empty"
+        path = self._empty_path(spec)
         if not self.fs.exists(path):
             self.fs.mkdirs(path)
             self._made.add(path)
@@ -137,8 +152,24 @@ class Warehouse:
         else:
             df.write.mode("errorifexists").parquet(path)
 
-    def _point(self, spec: TableSpec, location: str) -> None:
+    def _drop(self, name: str) -> None:
+        """Take a table or view out of the catalog; files stay."""
+        kind = "VIEW" if self._entry(name).get("Type") == "VIEW" else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {self._q(name)}")
+
+    def _point(self, spec: TableSpec, location: Version) -> None:
         current = self._entry(spec.name)
+        if current and (isinstance(location, dict) or current["Type"] == "VIEW"):
+            self._drop(spec.name)
+            current = {}
+        if isinstance(location, dict):
+            columns, bucket = ", ".join(spec.columns), f"pmod(hash({', '.join(spec.key)}), {self.fact_buckets})"
+            parts = [
+                f"SELECT {columns} FROM parquet.`{folder}` WHERE {bucket} IN ({', '.join(map(str, numbers))})"
+                for folder, numbers in location.items()
+            ]
+            self.spark.sql(f"CREATE VIEW {self._q(spec.name)} AS {' UNION ALL '.join(parts)}")
+            return
         if current and self._bucketed(spec) and current["Num Buckets"] != str(self.fact_buckets):
             self.spark.sql(f"DROP TABLE {self._q(spec.name)}")  # the files stay
             current = {}
@@ -168,10 +199,25 @@ class Warehouse:
         is used where it points at the version wanted, since it knows the
         buckets; otherwise the version's folder is read.
         """
-        path = (commit or self.latest_commit())["tables"].get(name)
-        if path is None or _same_path(self._entry(name).get("Location", ""), path):
+        version = (commit or self.latest_commit())["tables"].get(name)
+        if version is None or isinstance(version, str) and _same_path(self._entry(name).get("Location", ""), version):
             return self.spark.table(f"{self.namespace}.{name}")
-        return self.spark.read.schema(TABLES_BY_NAME[name].schema).parquet(path)
+        return self._read(name, version)
+
+    def _read(self, name: str, version: Version, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a version, read from its files; ``buckets`` restricts them to the files of some buckets."""
+        reader = self.spark.read.schema(TABLES_BY_NAME[name].schema)
+        if isinstance(version, str) and buckets is None:
+            return reader.parquet(version)
+        held = {version: range(self.fact_buckets)} if isinstance(version, str) else version
+        files = []
+        for folder, numbers in held.items():
+            wanted = set(numbers) if buckets is None else set(numbers) & set(buckets)
+            for file in self.fs.list_names(folder) if wanted else []:
+                number = re.search(r"_([0-9]+)\.c[0-9]+", file)
+                if number and int(number[1]) in wanted:
+                    files.append(f"{folder}/{file}")
+        return reader.parquet(*files) if files else self.spark.createDataFrame([], TABLES_BY_NAME[name].schema)
 
     def list_tables(self) -> list[str]:
         if not self.spark.catalog.databaseExists(self.namespace):
@@ -191,7 +237,7 @@ class Warehouse:
         self._made.add(path)
         return path
 
-    def publish(self, versions: Mapping[str, str], run: str, base: Mapping) -> dict:
+    def publish(self, versions: Mapping[str, Version], run: str, base: Mapping) -> dict:
         """Switch the given tables to new versions in one commit.
 
         ``base`` is the commit the versions were made from; when a newer one
@@ -203,11 +249,34 @@ class Warehouse:
         """
         tables = {name: base["tables"].get(name) or self._empty_version(TABLES_BY_NAME[name]) for name in TABLE_NAMES}
         tables.update(versions)
-        record = self._commit(tables, run, base)
+        record = self._commit(tables, run, base, self._highest_id(tables["ratings"], base))
         for spec in WAREHOUSE_TABLES:
             self._point(spec, tables[spec.name])
         return record
 
+    def _highest_id(self, version: Version, base: Mapping) -> int:
+        """The highest rating id issued so far; only folders that ``base`` does not name are read."""
+        known = _folders(base["tables"].get("ratings", {})) if "highest_id" in base else set()
+        fresh = sorted(_folders(version) - known)
+        if not fresh:
+            return base.get("highest_id", 0)
+        spec = TABLES_BY_NAME["ratings"]
+        highest = self.spark.read.schema(spec.schema).parquet(*fresh).agg(F.max(spec.surrogate)).first()[0]
+        return max(base.get("highest_id", 0), highest or 0)
+
+    def restore(self, seq: int) -> dict:
+        """Publish the tables of an earlier commit again, all six in one switch.
+
+        Rows and ids are those of that commit, and new ids follow its highest
+        one, as if no later run had taken place. The versions in between stay
+        stored. A stopped restore can be started again.
+        """
+        base, earlier = self.latest_commit(), self.read_commit(seq)
+        self.fact_buckets = earlier["fact_buckets"]
+        record = self._commit(earlier["tables"], f"restore-{seq}-{_run_id()}", base, earlier["highest_id"])
+        self.create()
+        return record
+
     # ------------------------------------------------------------------ staging
     def _stage_dir(self, run: str) -> str:
         return f"{self.root}/staging/{run}"
@@ -228,7 +297,7 @@ class Warehouse:
         dropped = []
         for name in self.list_tables():
             if name.startswith(("stage_", "write_")):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._q(name)}")
+                self._drop(name)
                 dropped.append(name)
         for path in sorted(self._made):
             if "/staging/" in path and (run is None or path == self._stage_dir(run)) and self.fs.exists(path):
@@ -245,9 +314,9 @@ class Warehouse:
         """
         names, base = self.list_tables(), self.latest_commit()
         for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._q(name)}")
+            self._drop(name)
         if names:
-            self._commit({}, f"drop-{_run_id()}", base)
+            self._commit({}, f"drop-{_run_id()}", base, 0)
         for path in sorted(self._made, key=len, reverse=True):
             if self.fs.exists(path):
                 self.fs.delete(path)
@@ -261,7 +330,7 @@ class Warehouse:
         Nothing is removed here. Once no refresh runs and no reader is left on
         an older version, an administrator can delete them.
         """
-        used = set(self.latest_commit()["tables"].values())
+        used = set().union(*map(_folders, self.latest_commit()["tables"].values()))
         found = [f"{self.root}/staging/{run}" for run in self.fs.list_names(f"{self.root}/staging")]
         for name in TABLE_NAMES:
             found += [f"{self.root}/tables/{name}/{v}" for v in self.fs.list_names(f"{self.root}/tables/{name}") if v != "empty"]
@@ -273,8 +342,11 @@ class Warehouse:
 
         All rules are checked before anything is written. The ratings fact has
         its ids checked in the export and is unique by its aggregation, so only
-        the small tables are read for their keys and lengths.
+        the small tables are read for their keys and lengths. The metadata is
+        parsed once and stored for the four tables that come from it.
         """
+        checkpoint_root(self.spark)
+        metadata = staging.typed_metadata(metadata).checkpoint()
         builders: dict[str, Callable[[], DataFrame]] = {
             "ratings": lambda: staging.ratings_fact(ratings),
             "movies": lambda: staging.movie_dimension(metadata, check_lengths=False),
@@ -312,13 +384,11 @@ class Warehouse:
         ]
 
     def changes(self, name: str, stage: DataFrame, base: Mapping) -> bool:
-        """Whether merging a staged batch would change the table that ``base`` names."""
+        """Whether merging a staged batch would change the table that ``base`` names; for all tables but ratings."""
         if name not in base["tables"]:
             return True
         spec = TABLES_BY_NAME[name]
-        if spec.merge == "surrogate":
-            columns = spec.update_columns
-        elif spec.merge == "insert_only":
+        if spec.merge == "insert_only":
             columns = ()
         else:
             columns = [c for c in spec.columns if c not in spec.key]
@@ -330,13 +400,49 @@ class Warehouse:
         target = self.table(name, base).select(*spec.columns)
         stage = stage.select(*spec.staged_columns)
         if spec.merge == "surrogate":
-            return M.upsert_keep_surrogate(
-                target, stage, spec.key, spec.surrogate, spec.update_columns, inserted_partitions=self.fact_buckets
-            )
+            return self._merge_ratings(target, stage, base)
         if spec.merge == "insert_only":
             return M.insert_if_absent(target, stage, spec.key)
         return M.upsert(target, stage, spec.key)
 
+    def _merge_ratings(self, target: DataFrame, stage: DataFrame, base: Mapping) -> DataFrame:
+        spec = TABLES_BY_NAME["ratings"]
+        return M.upsert_keep_surrogate(
+            target, stage, spec.key, spec.surrogate, spec.update_columns,
+            inserted_partitions=self.fact_buckets, highest_id=self._highest_id(base["tables"].get("ratings", {}), base),
+        )
+
+    def merge_version(self, name: str, stage: DataFrame, base: Mapping, run: str) -> Version:
+        """Merge a staged batch and write what it changes; the version to publish.
+
+        A table that stays the same keeps its version. A ratings batch reads the
+        buckets that its pairs fall in, and writes those in which a pair is new
+        or changed; the others keep their files.
+        """
+        spec, held = TABLES_BY_NAME[name], base["tables"].get(name)
+        if held is None or held == self._empty_path(spec):
+            return self.write_version(name, self.merge_table(name, stage, base), run)
+        if not self._bucketed(spec):
+            return self.write_version(name, self.merge_table(name, stage, base), run) if self.changes(name, stage, base) else held
+        bucket = F.pmod(F.hash(*spec.key), F.lit(self.fact_buckets))
+        # A list of bucket numbers, never longer than the table has buckets.
+        numbers = lambda rows: sorted(r[0] for r in rows.select(bucket).distinct().collect())
+        whole = self.table(name, base)
+
+        def rows(buckets: list[int]) -> DataFrame:
+            return whole if len(buckets) == self.fact_buckets else self._read(name, held, buckets)
+
+        stage = stage.select(*spec.staged_columns)
+        changed = numbers(M.changed_rows(rows(numbers(stage)), stage, spec.key, spec.update_columns))
+        if not changed:
+            return held
+        path = self.write_version(name, self._merge_ratings(rows(changed), stage.filter(bucket.isin(changed)), base), run)
+        if len(changed) == self.fact_buckets:
+            return path
+        before = {held: range(self.fact_buckets)} if isinstance(held, str) else held
+        left = {folder: [n for n in own if n not in set(changed)] for folder, own in before.items()}
+        return {folder: own for folder, own in left.items() if own} | {path: changed}
+
     def refresh(
         self,
         ratings: DataFrame,
@@ -366,15 +472,9 @@ class Warehouse:
                 step(f"staged:{name}")
             versions = {}
             for name in TABLE_NAMES:
-                if self.changes(name, staged[name], base):
-                    versions[name] = self.write_version(name, self.merge_table(name, staged[name], base), run)
-                else:
-                    versions[name] = base["tables"][name]
+                versions[name] = self.merge_version(name, staged[name], base, run)
                 step(f"merged:{name}")
-            merged = {
-                name: self.spark.read.schema(TABLES_BY_NAME[name].schema).parquet(path) for name, path in versions.items()
-            }
-            report = quality_gate(self.spark, merged)
+            report = quality_gate(self.spark, {name: self._read(name, version) for name, version in versions.items()})
             step("checked")
             self.publish(versions, run, base)
             step("published")
@@ -396,6 +496,10 @@ class Warehouse:
         return self.spark.createDataFrame([(n, counts[n]) for n in TABLE_NAMES], "table_name string, row_count bigint")
 
 
+def _folders(version: Version) -> set[str]:
+    return {version} if isinstance(version, str) else set(version)
+
+
 def _same_path(a: str, b: str) -> bool:
     """Whether two locations are equal, with or without the ``file:`` scheme."""
     return a.removeprefix("file:").strip("/") == b.removeprefix("file:").strip("/")
@@ -517,7 +621,7 @@ def check_expected_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gate_rules(spark, source_dir, "no_null_key")
 
 
-def _merge_published(spark: SparkSession, targets: Mapping[str, DataFrame], batches: Mapping[str, DataFrame]) -> Warehouse:
+def merge_published(spark: SparkSession, targets: Mapping[str, DataFrame], batches: Mapping[str, DataFrame]) -> Warehouse:
     """Publish ``targets`` as a warehouse's first state, then merge ``batches``
     into it and publish the results together in one commit."""
     wh = open_scratch_warehouse(spark, "merge")
@@ -527,7 +631,9 @@ def _merge_published(spark: SparkSession, targets: Mapping[str, DataFrame], batc
         broken = wh.validate(name, df)
         if broken:
             raise ConstraintViolation(broken)
-    wh.publish({n: wh.write_version(n, wh.merge_table(n, df, base), second) for n, df in batches.items()}, second, base)
+    staged = {n: wh.write_staging(n, df, second) for n, df in batches.items()}
+    wh.publish({n: wh.merge_version(n, df, base, second) for n, df in staged.items()}, second, base)
+    wh.drop_staging(second)
     return wh
 
 
@@ -535,7 +641,7 @@ def ratings_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the later ratings batch into the ratings fact, keeping issued ids."""
     target = staging.ratings_fact(read_export_table(spark, source_dir, "ratings"))
     batch = staging.ratings_fact(read_export_table(spark, source_dir, "rating_updates"))
-    return _merge_published(spark, {"ratings": target}, {"ratings": batch}).table("ratings")
+    return merge_published(spark, {"ratings": target}, {"ratings": batch}).table("ratings")
 
 
 def ratings_merge_keep_copies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -573,7 +679,7 @@ def _metadata_pair(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
 def movies_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-1 upsert of the later metadata batch into the movie dimension."""
     old, new = _metadata_pair(spark, source_dir)
-    wh = _merge_published(spark, {"movies": staging.movie_dimension(old)}, {"movies": staging.movie_dimension(new)})
+    wh = merge_published(spark, {"movies": staging.movie_dimension(old)}, {"movies": staging.movie_dimension(new)})
     return wh.table("movies")
 
 
@@ -581,7 +687,7 @@ def _genre_and_bridge(spark: SparkSession, source_dir: str) -> Warehouse:
     old, new = _metadata_pair(spark, source_dir)
     targets = {"genre": staging.genre_dimension(old), "movie_genre": staging.movie_genre_bridge(old)}
     batches = {"genre": staging.genre_dimension(new), "movie_genre": staging.movie_genre_bridge(new)}
-    return _merge_published(spark, targets, batches)
+    return merge_published(spark, targets, batches)
 
 
 def genre_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -597,7 +703,7 @@ def movie_genre_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def date_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the later batch's release dates into the date dimension."""
     old, new = _metadata_pair(spark, source_dir)
-    wh = _merge_published(spark, {"date": staging.date_dimension(old)}, {"date": staging.date_dimension(new)})
+    wh = merge_published(spark, {"date": staging.date_dimension(old)}, {"date": staging.date_dimension(new)})
     return wh.table("date")
 
 

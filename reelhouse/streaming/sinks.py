@@ -50,13 +50,17 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[-1][1])
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The rows of all committed epochs together, or of those before one.
+    def next_epoch(self) -> int:
+        """The number after the newest committed epoch."""
+        return max((epoch for epoch, _ in self._committed()), default=-1) + 1
+
+    def changes(self) -> DataFrame:
+        """The rows of all committed epochs together.
 
         For tables whose micro-batches write only what changed. Attempts at one
         epoch hold the same rows, so one of them is read.
         """
-        folders = {e: folder for e, folder in self._committed() if before is None or e < before}
+        folders = dict(self._committed())
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders.values())

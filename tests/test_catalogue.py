@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans.catalogue import canonical_ids, literal_bridge, success_factors
-from reelhouse.plans.staging import date_dimension
+from reelhouse.plans.catalogue import canonical_ids, literal_bridge, repair_duplicate_movies, success_factors
+from reelhouse.plans.staging import date_dimension, movie_dimension, movie_genre_bridge, ratings_fact
+from reelhouse.plans.warehouse import merge_published
 from reelhouse.schemas import METADATA_NAMES
 
 
@@ -67,3 +68,22 @@ def test_success_factors_count_a_movie_once_per_level(spark):
     }
     losses = success_factors(movies.filter("movie_id = 2"), genres, raw)
     assert losses.filter(F.col("lift").isNotNull()).count() == 0
+
+
+def test_repair_joins_what_stood_under_several_ids(spark):
+    """Made-up movies: 3, 5 and 9 are one."""
+    movies = metadata(
+        spark, {"id": "5", "imdb_id": "tt1", "vote_count": "9", "title": "seen by more"}, {"id": "3", "imdb_id": "tt1"},
+        {"id": "3", "imdb_id": "tt2"}, {"id": "9", "imdb_id": "tt2", "genres": "[{'id': 10, 'name': 'Drama'}]"}, {"id": "4", "imdb_id": "tt4"},
+    ).withColumn("original_language", F.lit("en"))
+    events = [(1, 5, 2.0, 20), (1, 3, 4.0, 10), (1, 9, 3.0, None), (2, 9, None, 5), (2, 4, 1.0, 1), (3, 77, 5.0, 1)]
+    ratings = spark.createDataFrame(events, "userId int, movieId int, rating double, timestamp long")
+    warehouse = merge_published(
+        spark, {"ratings": ratings_fact(ratings), "movies": movie_dimension(movies), "movie_genre": movie_genre_bridge(movies)}, {}
+    )
+    issued = {(r.user_id, r.movie_id): r.user_movie_id for r in warehouse.table("ratings").collect()}
+    want = {(issued[1, 3], 1, 3, 2.0), (issued[2, 9], 2, 3, None), (issued[2, 4], 2, 4, 1.0), (issued[3, 77], 3, 77, 5.0)}
+    for _ in range(2):
+        assert {tuple(r) for r in repair_duplicate_movies(warehouse, ratings, movies).collect()} == want
+        assert {(r.movie_id, r.title) for r in warehouse.table("movies").collect()} == {(3, "seen by more"), (4, "text")}
+        assert [tuple(r) for r in warehouse.table("movie_genre").collect()] == [(3, 10)]

@@ -153,3 +153,14 @@ def test_numeric_names_are_null_and_tabs_are_kept(spark):
     cells = ["[{'id': 1, 'name': 5}]", "[{'name': 'a\tb', 'id': 2}]", "[{'id': 3, 'name': 'x'}, {'name': -7, 'id': 4}]"]
     rows = spark.createDataFrame([(c,) for c in cells], "c string").select(genre_records("c").alias("g")).collect()
     assert [[tuple(g) for g in r.g] for r in rows] == [[(1, None)], [(2, "a\tb")], [(3, "x"), (4, None)]]
+
+
+def test_names_that_hold_record_text_stay(spark):
+    cells = [
+        """[{'id': 1, 'name': "a, 'name': 5, b"}, {'id': 2, 'name': 7}]""", """{'name': "{'name': 5}", 'id': 3}""",
+        """[{'id': 4, 'name': 'NaN'}, {'id': 5, 'name': '12'}, {'name': 12}, {}, {'id': 'x', 'name': 99999999999999999999}]""",
+    ]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(genre_records("c").alias("g")).collect()
+    assert [[tuple(g) for g in r.g] for r in rows] == [
+        [(1, "a, 'name': 5, b"), (2, None)], [(3, "{'name': 5}")], [(4, "NaN"), (5, "12"), (None, None), (None, None), (None, None)]
+    ]

@@ -2,9 +2,11 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from reelhouse.operators.profile import value_at
 from reelhouse.plans import models, profiling
 from reelhouse.plans.inputs import StagedInputs
 from reelhouse.schemas import METADATA_NAMES
@@ -47,3 +49,13 @@ def test_clusters_hold_every_movie_once_and_group_genres(spark):
         return sum(pairs) / len(pairs)
 
     assert agreement([list(g) for _, g in sets.groupby(clusters["cluster_id"])]) > 1.3 * agreement([list(sets)])
+
+
+@pytest.mark.parametrize("position", [0, 1, 499, 500, 999, 1000])
+def test_value_at_counts_ranges(spark, position):
+    rows = [(i % 7 or None, None if i % 5 == 0 else f"v{i % 11}", i % 3) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a int, b string, _range int").repartition(5)
+    order = [F.col("a").desc_nulls_first(), F.col("b").asc_nulls_last(), "_range"]
+    got = [tuple(r) for near in (0, 10_000) for r in value_at(df, order, "b", position, near).collect()]
+    key = lambda r: (r[0] is not None, -(r[0] or 0), r[1] is None, r[1] or "", r[2])
+    assert got == [(r[1],) for r in sorted(rows, key=key)[position : position + 1]] * 2

@@ -178,3 +178,57 @@ def test_only_one_writer_creates_a_commit_file(spark):
     assert [wh.fs.write_new_text(path, text) for text in ("first", "second")] == [True, False]
     assert wh.fs.read_text(path) == "first"
     assert wh.fs.list_names(f"{wh.root}/commits") == ["one.json"]
+
+
+def _rows(wh):
+    return {(r.user_id, r.movie_id): (r.user_movie_id, str(r.rating)) for r in wh.table("ratings").collect()}
+
+
+def _merge(wh, rows):
+    """Merge a made-up ratings batch and publish it."""
+    stage, base, run = wh.spark.createDataFrame(rows, "user_id int, movie_id int, rating double"), wh.latest_commit(), W._run_id()
+    wh.publish({"ratings": wh.merge_version("ratings", stage, base, run)}, run, base)
+    return wh.latest_commit()["tables"]["ratings"]
+
+
+def test_small_batches_rewrite_only_their_buckets(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    wh.refresh(*inputs)
+    first, want = wh.latest_commit()["tables"]["ratings"], _rows(wh)
+    top, pair = max(i for i, _ in want.values()), min(want)
+    assert _merge(wh, [(*pair, float(want[pair][1]))]) == first  # nothing new: the version stays
+
+    version = _merge(wh, [(*pair, 1.25)])
+    want[pair] = want[pair][0], "1.25"
+    (path,) = set(version) - {first}
+    assert len(version[path]) == 1 and len(version[first]) == wh.fact_buckets - 1
+    assert spark.read.parquet(path).count() < len(want) / 8
+    assert _rows(wh) == want
+
+    # Into the mixed version: one pair of the new folder again, and new pairs with the next ids.
+    version = _merge(wh, [(*pair, None), (10**9, 2, 3.0), (10**9, 1, float("inf"))])
+    assert path not in version and first in version
+    want |= {pair: (want[pair][0], "None"), (10**9, 1): (top + 1, "inf"), (10**9, 2): (top + 2, "3.0")}
+    assert _rows(wh) == want
+    named = spark.sql(f"SELECT * FROM {wh.namespace}.ratings")
+    assert {(r.user_id, r.movie_id): (r.user_movie_id, str(r.rating)) for r in named.collect()} == want
+    assert not set(wh.unused_folders()) & {*version}
+
+    again = W.Warehouse(spark, wh.root, wh.namespace)
+    again.create()
+    again.refresh(*inputs)
+    assert again.row_counts().filter("table_name = 'ratings'").first().row_count == len(want)
+    assert sorted(again.drop_all()) == sorted(W.TABLE_NAMES)
+
+
+def test_restore_brings_back_rows_and_ids(spark, inputs):
+    wh = W.open_scratch_warehouse(spark)
+    wh.refresh(*inputs)
+    before, seq = _state(wh), wh.latest_commit()["seq"]
+    top = max(r[0] for r in before["ratings"])
+    _merge(wh, [(10**9, 1, 3.0), (1, 10**9, 2.0)])
+    wh.restore(seq)
+    wh.restore(seq)  # started again after a stop
+    assert _state(wh) == before
+    _merge(wh, [(10**9, 7, 4.0)])
+    assert _rows(wh)[10**9, 7] == (top + 1, "4.0")
