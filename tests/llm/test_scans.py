@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reelhouse.llm import spans
 from reelhouse.llm.quality_rules import COUNTS, apply_quality_rules, count_text
@@ -52,6 +53,30 @@ def test_word_that_always_stands_by_an_address_is_removed(spark):
     assert all(clean[i] == text for i, text, _ in docs[6:])
 
 
+def test_names_beside_identifiers_seen_once_are_removed(spark):
+    # Made-up people: each address and number occurs once, first names are shared, and one document has a near copy.
+    first, docs = ["ann", "bob", "mia"], []
+    for i in range(12):
+        name = first[i % 3]
+        docs.append((i, f"{prose(i, 40)} {name.title()} Q{'uxyz'[i % 4]}{'abc'[i % 3]}ill: {name}.{i}@example.org {prose(50 + i, 40)}"))
+    docs += [(20, f"{prose(90, 40)} call Ann at +1 555 010 9{100 + i} {prose(91, 40)}") for i in range(2)]
+    docs += [(100 + i, f"{prose(100 + i, 80)} of") for i in range(300)]
+    clean = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert not any(re.search("ann|bob|mia", clean[i], re.I) for i in [*range(12), 20])
+    words = lambda texts: sum(len(t.split()) for t in texts)
+    removed = sum(t.count("[term]") for t in clean.values()) - 13
+    assert removed < 0.01 * words(clean.values())
+    assert clean[20].count("[term]") < 5  # its near copy is no second place
+
+
+def test_many_matches_in_one_text(spark):
+    """Made-up addresses by the thousand: replaced one by one, in time that grows with their number."""
+    text = "".join(f"é{i}, a{i}@b.cd " for i in range(20_000))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = table.select(spans.replace(F.col("text"), identifiers("text")).alias("t"), F.size(identifiers("text")).alias("n")).first()
+    assert row.n == 20_000 and row.t == re.sub(r"a[0-9]+@b\.cd", "[email]", text)
+
+
 def test_secrets_of_one_owner_look_live(spark):
     # Made-up credentials: one copied by many sources, one with a single owner.
     shared, own, random_key = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "OWNERS77" * 2, "xK9fQ2mZ7pL4vB8nR1tY6wC3"
