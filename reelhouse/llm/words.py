@@ -14,7 +14,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-# One random 64-bit value per byte value, and the base of the rolling hash.
+# One random 64-bit value per byte value.
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0xD6E8FEB86659FD93)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def byte_table(members: bytes) -> np.ndarray:
@@ -96,11 +94,19 @@ class TextSlice:
         return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, self.offsets)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of the bytes of each span; equal spans have equal hashes."""
-        powers, inverse = _powers(len(self.data))
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * powers[: len(self.data)], out=total[1:])
-        return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * _ODD)
+        """Hash of the bytes of each span; equal spans have equal hashes.
+
+        Spans come in order and don't overlap. Each byte's value is multiplied
+        by a random number for its place in the span, so no pattern of letters
+        makes two spans collide more often than chance does.
+        """
+        if not len(starts):
+            return np.zeros(0, np.uint64)
+        first = starts[0]
+        place = np.arange(first, len(self.data)) - np.repeat(starts, np.diff(starts, append=len(self.data)))
+        total = np.zeros(len(place) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[self.data[first:]] * _place_values(len(self.data))[place], out=total[1:])
+        return mix(total[ends - first] - total[starts - first] + (ends - starts).astype(np.uint64) * _ODD)
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many flagged bytes each text has."""
@@ -109,22 +115,16 @@ class TextSlice:
         return np.diff(total[self.offsets])
 
 
-_cache: dict[str, np.ndarray] = {}
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse; kept for slices of usual size."""
+@lru_cache(maxsize=1)
+def _usual_place_values() -> np.ndarray:
+    return np.random.default_rng(21).integers(0, (1 << 64) - 1, 2 * SLICE_BYTES, dtype=np.uint64, endpoint=True)
 
-    def make(base: np.uint64, size: int) -> np.ndarray:
-        out = np.full(size + 1, base, np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
 
-    if n > 2 * SLICE_BYTES:
-        return make(_BASE, n), make(_BASE_INVERSE, n)
-    if not _cache:
-        _cache["up"], _cache["down"] = make(_BASE, 2 * SLICE_BYTES), make(_BASE_INVERSE, 2 * SLICE_BYTES)
-    return _cache["up"], _cache["down"]
+def _place_values(n: int) -> np.ndarray:
+    """A random number for each of at least ``n`` places, always the same ones; kept for slices of usual size."""
+    if n <= 2 * SLICE_BYTES:
+        return _usual_place_values()
+    return np.random.default_rng(21).integers(0, (1 << 64) - 1, n, dtype=np.uint64, endpoint=True)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:

@@ -11,6 +11,7 @@ from reelhouse.llm import spans
 from reelhouse.llm.quality_rules import COUNTS, apply_quality_rules, count_text
 from reelhouse.llm.sanitise import find_private_spans, identifiers, sanitise
 from reelhouse.llm.secret_scan import find_secrets
+from reelhouse.llm.words import WORD_BYTES, slices
 from texts import COLUMNS, prose, rows
 
 
@@ -103,6 +104,17 @@ def test_statistics_match_brute_force():
     assert [[g[c] for c in COUNTS[:5]] for g in got] == [brute_counts(t) for t in texts]
 
 
+def test_regular_patterns_of_letters_do_not_collide():
+    """Words of two letters in Thue-Morse order and its opposite, on which polynomial hashes modulo 2**64 agree."""
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    one, two = "".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)
+    (part,) = slices(pa.array([f"{one} {two} {one}", "x" * (5 << 19) + f" {two}"]), 1 << 30)
+    starts, ends, _ = part.spans(WORD_BYTES[part.data])
+    first, second, third, _, last = part.hashes(starts, ends)
+    assert first == third != second == last
+    assert count_text(pa.array([f"{one}\n{two}"]))[0].as_py()["n_dup_lines"] == 0
+
+
 def test_rules_reject_what_the_labels_mark(spark):
     good = [(i, prose(i, 80)) for i in range(80)]
     bad = [(100 + i, prose(i + 200, 80).replace(" ", "### ")) for i in range(40)]
