@@ -1,23 +1,29 @@
 """Web archives, and a fixity audit that compares two replicas by Merkle trees.
 
 Pages are written as WARC records, one after another, each archive by one task.
-An audit never compares replicas record by record. Every record is hashed;
-records that begin in the same range of an archive are hashed together in order
-of their offsets; sixteen neighbouring ranges give the next level, up to a
-single root. Two replicas with equal roots are equal. Otherwise only branches
-that differ are followed down, and records are compared in the ranges that the
-descent ends in.
+An audit never compares replicas record by record. Every record is hashed, and
+neighbouring records are hashed together as a range, about sixteen at a time; so
+are neighbouring ranges, up to one root for each archive. A range ends where the
+hash of its last member says so, not at a fixed place, and offsets are no part
+of the hashes. A lost, added or lengthened record therefore changes the range it
+stands in and those above it, but none of those behind it. Archives with equal
+roots are equal. Otherwise only ranges that the other replica lacks are followed
+down, and records are compared in the ranges that the descent ends in.
 
 Stored archives are read back for an audit, as records with their byte offsets.
 Every byte of a file belongs to one record. A lost or lengthened record moves
 all later ones, so records are compared by their page and not by their offset.
 
-A range holds a bounded number of bytes, so no group grows with the archive.
+Pages can be compressed one by one, so that a damaged byte spoils one record.
+
+A range does not grow with the archive, and an archive is what one task wrote.
 Null urls and pages count as empty.
 """
 
 from __future__ import annotations
 
+import zlib
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,33 +35,41 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
 
-RANGE_BYTES = 1 << 16
-FAN_BITS = 4
+# How many members a range has on average.
+FAN = 16
 RECORD_START, RECORD_END = "WARC/1.1\r\n", "\r\n\r\n"
 _SCHEMA = "page_id long, archive long, offset long, length long, record string"
 
 
-def warc_record(page_id: Column, url: Column, html: Column, captured: str = "1970-01-01T00:00:00Z") -> Column:
+def _deflated(texts: pa.Array) -> pa.Array:
+    """Each text compressed on its own and written in base64."""
+    return pa.array([b64encode(zlib.compress(t.encode())).decode() for t in texts.to_pylist()], pa.string())
+
+
+def warc_record(
+    page_id: Column, url: Column, html: Column, captured: str = "1970-01-01T00:00:00Z", compress: bool = False
+) -> Column:
     """A WARC 1.1 resource record without the two line ends that close it; a field of its own names the page."""
     page_id = F.coalesce(page_id.cast("string"), F.lit(""))
     url, html = F.coalesce(url, F.lit("")), F.coalesce(html, F.lit(""))
     digest = F.sha2(F.concat_ws("\n", page_id, url, html), 256)
+    body = F.arrow_udf(_deflated, "string")(html) if compress else html
+    coding = "\r\nContent-Encoding: deflate\r\nContent-Transfer-Encoding: base64" if compress else ""
     part = lambda start, length: F.substring(digest, start, length)
     uuid = F.concat_ws("-", part(1, 8), part(9, 4), part(13, 4), part(17, 4), part(21, 12))
     head = [
         F.lit(RECORD_START + "WARC-Type: resource\r\nPage-ID: "), page_id,
         F.lit("\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Date: " + captured),
-        F.lit("\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
-        F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
+        F.lit("\r\nWARC-Target-URI: "), url, F.lit(f"\r\nContent-Type: text/html{coding}\r\nContent-Length: "),
+        F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     ]
-    return F.concat(*head, html)
+    return F.concat(*head, body)
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, compress: bool = False) -> DataFrame:
     """``page_id, record`` for ``pages`` (``page_id``, ``url``, ``html``)."""
-    return pages.select(
-        F.col("page_id").cast("long").alias("page_id"), warc_record(F.col("page_id"), F.col("url"), F.col("html")).alias("record")
-    )
+    record = warc_record(F.col("page_id"), F.col("url"), F.col("html"), compress=compress)
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), record.alias("record"))
 
 
 def pack_records(pages: DataFrame) -> DataFrame:
@@ -137,48 +151,49 @@ def record_index(records: DataFrame) -> DataFrame:
     return records.select("page_id", "archive", "offset", "length", F.sha2("record", 256).alias("digest"))
 
 
-def _range_bits(*indexes: DataFrame) -> int:
-    """Bits that number the ranges of the largest archive."""
-    ends = [i.agg(F.max("offset")).first()[0] or 0 for i in indexes]
-    return (max(ends) // RANGE_BYTES).bit_length()
+def build_tree(index: DataFrame, height: int) -> list[DataFrame]:
+    """The levels of all archives' trees, from records to roots: ``archive, place, digest`` and the range ``above`` each."""
+    level = index.select("archive", F.col("offset").alias("place"), F.sha2(F.concat_ws(":", "length", "digest"), 256).alias("digest"))
+    levels, before = [], Window.partitionBy("archive").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    for number in range(height + 1):
+        last = F.conv(F.substring("digest", 1, 8), 16, 10).cast("long") % FAN == 0
+        above = F.coalesce(F.count_if(last).over(before), F.lit(0)) if number < height else F.lit(0).cast("long")
+        levels.append(level.withColumn("above", above).checkpoint())
+        members = F.transform(F.array_sort(F.collect_list(F.struct("place", "digest"))), lambda m: m["digest"])
+        level = levels[-1].groupBy("archive", F.col("above").alias("place")).agg(F.sha2(F.array_join(members, ","), 256).alias("digest"))
+    return [*levels, level.withColumn("above", F.lit(0).cast("long")).checkpoint()]
 
 
-def _with_range(index: DataFrame, bits: int) -> DataFrame:
-    return index.withColumn("node", F.shiftleft("archive", bits) + F.floor(F.col("offset") / RANGE_BYTES))
+def _unmatched(ours: DataFrame, theirs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes of each side that the other lacks; of equal nodes, each matches one."""
+    copy = F.row_number().over(Window.partitionBy("archive", "digest").orderBy("place"))
+    ours, theirs, key = ours.withColumn("copy", copy), theirs.withColumn("copy", copy), ["archive", "digest", "copy"]
+    return ours.join(theirs, key, "left_anti").checkpoint(), theirs.join(ours, key, "left_anti").checkpoint()
 
 
-def build_tree(index: DataFrame, bits: int, height: int) -> list[DataFrame]:
-    """The levels of a replica's tree, from ranges to the root; each has ``node`` and ``digest``."""
-    entry = F.struct(F.col("offset").alias("place"), F.concat_ws(":", "length", "digest").alias("digest"))
-    join = lambda entries: F.sha2(F.array_join(F.transform(F.array_sort(entries), lambda e: F.concat_ws(":", e["place"], e["digest"])), ","), 256)
-    levels = [_with_range(index, bits).groupBy("node").agg(join(F.collect_list(entry)).alias("digest")).checkpoint()]
-    for _ in range(height):
-        digest = join(F.collect_list(F.struct(F.col("node").alias("place"), "digest")))
-        parent = F.shiftright("node", FAN_BITS)
-        levels.append(levels[-1].groupBy(parent.alias("parent")).agg(digest.alias("digest")).withColumnRenamed("parent", "node").checkpoint())
-    return levels
+def differing_records(primary: DataFrame, replica: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``archive, offset`` of the records in each index that the descent through both trees ends in."""
+    most = max(i.groupBy("archive").count().agg(F.max("count")).first()[0] or 1 for i in (primary, replica))
+    height = -(-(most.bit_length()) // (FAN.bit_length() - 1))
+    trees = [build_tree(index, height) for index in (primary, replica)]
+    suspects = None
+    for levels in zip(*map(reversed, trees), strict=True):
+        if suspects:
+            below = [s.select("archive", F.col("place").alias("above")) for s in suspects]
+            levels = [level.join(b, ["archive", "above"], "left_semi") for level, b in zip(levels, below, strict=True)]
+        suspects = _unmatched(*levels)
+    return tuple(s.select("archive", F.col("place").alias("offset")) for s in suspects)
 
 
 def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two indexes: where they are and whether they changed, are missing or extra."""
     checkpoint_root(primary.sparkSession)
-    bits = _range_bits(primary, replica)
-    last = max(i.agg(F.max("archive")).first()[0] or 0 for i in (primary, replica))
-    height = -(-(bits + int(last).bit_length()) // FAN_BITS)
-    trees = [build_tree(index, bits, height) for index in (primary, replica)]
-    suspects = None
-    for ours, theirs in zip(*map(reversed, trees), strict=True):
-        if suspects is not None:
-            below = suspects.select(F.col("node").alias("parent"))
-            under = lambda level: level.join(below, F.shiftright(level["node"], FAN_BITS) == F.col("parent"), "left_semi")
-            ours, theirs = under(ours), under(theirs)
-        both = ours.join(theirs.withColumnRenamed("digest", "other"), "node", "full")
-        suspects = both.filter(~F.col("digest").eqNullSafe(F.col("other"))).select("node").checkpoint()
+    own, other = differing_records(primary, replica)
     # Of records with the same page in an archive, the first is compared with the first, and so on.
     same = Window.partitionBy("archive", "page_id").orderBy("offset")
-    near = lambda index: _with_range(index, bits).join(suspects, "node", "left_semi").withColumn("copy", F.row_number().over(same))
-    ours = near(primary).select("archive", "page_id", "copy", F.struct("offset", "length", "digest").alias("ours"))
-    theirs = near(replica).select(
+    near = lambda index, places: index.join(places, ["archive", "offset"], "left_semi").withColumn("copy", F.row_number().over(same))
+    ours = near(primary, own).select("archive", "page_id", "copy", F.struct("offset", "length", "digest").alias("ours"))
+    theirs = near(replica, other).select(
         F.col("archive").alias("archive_"), F.col("page_id").alias("page_id_"), F.col("copy").alias("copy_"),
         F.struct("offset", "length", "digest").alias("theirs"),
     )

@@ -1,10 +1,13 @@
 """Held-out accuracy of the learned scores, and chat examples and archives read back."""
 
+import zlib
+from base64 import b64decode
+
 import pyarrow as pa
 import pytest
 
 from conftest import sf_dir
-from reelhouse.llm.archives import audit_replicas, pack_records, read_index, record_index, write_archives
+from reelhouse.llm.archives import audit_replicas, build_tree, differing_records, pack_records, page_records, read_index, record_index, write_archives
 from reelhouse.llm.chat_examples import expand, read_turns, trained_text
 from reelhouse.llm.labelled import read_table
 from reelhouse.llm.line_quality import document_quality, learn_line_quality, quality_score
@@ -80,6 +83,25 @@ def test_audit_finds_exactly_the_damage(spark, tmp_path):
     assert audit_replicas(empty, empty).count() == 0
 
 
+def test_one_lost_record_changes_few_ranges(spark):
+    """The descent ends at the lost record alone; ranges behind it keep their digests."""
+    records = [(i, i % 2, 100 * i, 100, f"{i % 3000}") for i in range(8000)]  # some records are equal
+    columns = "page_id long, archive long, offset long, length long, digest string"
+    moved = [(i, a, o - 100 * (i > 4), n, d) for i, a, o, n, d in records if i != 4]
+    primary, replica = spark.createDataFrame(records, columns), spark.createDataFrame(moved, columns)
+    assert [df.count() for df in differing_records(primary, replica)] == [1, 0]
+    trees = [{(r.archive, r.digest) for r in build_tree(index, 3)[1].collect()} for index in (primary, replica)]
+    assert len(trees[0]) > 100 and len(trees[0] ^ trees[1]) <= 3
+
+
+def test_compressed_pages_are_read_back(spark):
+    html = [None, "", "é<p>\r\n\r\nend" * 50]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    for row in page_records(pages, compress=True).collect():
+        head, body = row.record.split("\r\n\r\n", 1)
+        assert head.endswith(f"Content-Length: {len(body)}") and zlib.decompress(b64decode(body)).decode() == (html[row.page_id] or "")
+
+
 def test_stored_archives_are_read_back_and_audited(spark, tmp_path):
     html = F.concat(F.repeat(F.lit("é<p>\r\n\r\n"), (F.col("id") % 90).cast("int")), F.lit("end"))
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"), html.alias("html"))
