@@ -72,7 +72,8 @@ _KINDS, _UNCLEAR = _byte_kinds()
 class Codec:
     """Encodes and decodes texts with one vocabulary."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         spec = json.loads(definition)
         letters = _byte_letters()
         raw = lambda token: bytes(letters[c] for c in token)
@@ -244,7 +245,7 @@ class Codec:
         ends = np.append(starts[1:], len(part.data))[: len(starts)]
         hashes = part.hashes(starts, ends)
         distinct, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > KEPT_WORDS:
+        if len(self.known) + len(distinct) > self.kept_words:
             self._forget()
         at = np.searchsorted(self.known, distinct)
         new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))

@@ -35,12 +35,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.bpe import Codec, read_definition, tokenizer_file
 from reelhouse.llm.labelled import read_table
-from reelhouse.llm.words import TextSlice, slices
+from reelhouse.llm.words import SLICE_BYTES, TextSlice, slices
 from reelhouse.session import checkpoint_root, new_work_dir
 
 SPACE_MARK = "▁"
-# Words that a worker remembers for the piece tokenizer; beyond them it starts afresh.
-KEPT_WORDS = 500_000
+# Words that a worker remembers for each tokenizer; beyond them it starts afresh.
+KEPT_WORDS = 300_000
 # Pairs whose counts are sent to every task: those that make up at least this part of all pairs, hence no more of them.
 FREQUENT_PAIRS = 200_000
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, alignment string, pairs array<struct<a: int, b: int, links: long>>"
@@ -148,7 +148,7 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         plain = json.loads(definition)
         plain["added_tokens"] = []  # their strings inside a text are ordinary text
-        self.a, self.b = Codec(json.dumps(plain)), PieceCodec(model)
+        self.a, self.b = Codec(json.dumps(plain), KEPT_WORDS), PieceCodec(model)
         numbers = [str(i).encode() for i in range(max(len(self.a.lengths), len(self.b.lengths)))]
         self.digits = np.array([len(s) for s in numbers], np.int64)
         self.digit_starts = np.cumsum(self.digits) - self.digits
@@ -215,10 +215,10 @@ class Aligner:
 
     def align(self, texts: pa.Array) -> Iterator[pa.StructArray]:
         """The alignments of all texts, a slice at a time, so that memory does not grow with their number."""
-        texts = texts.fill_null("")
-        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-        for part in slices(spaced):
-            yield self._align_slice(part, spaced.slice(part.first_row, part.rows))
+        for part in slices(texts, SLICE_BYTES // 2):
+            own = texts.slice(part.first_row, part.rows).fill_null("")
+            spaced = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise(" ", own, ""))
+            yield self._align_slice(next(slices(spaced, len(part.data) + part.rows + 1)), spaced)
 
 
 @lru_cache(maxsize=1)
