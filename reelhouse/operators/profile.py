@@ -8,6 +8,7 @@ single scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from pyspark.sql import types as T
 
 from reelhouse.session import new_work_dir
 
+WHOLE_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# A bitmap takes 4 KB, as many bytes as 512 long values.
+VALUES_PER_BITMAP = 512
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """``(row_count)`` as a one-row frame."""
@@ -54,12 +59,44 @@ def long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*entries)))
 
 
+def dense_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The whole-number columns whose values lie so close together that a bitmap is smaller than their list."""
+    if not columns:
+        return []
+    sketches = [
+        F.struct(F.approx_count_distinct(c).alias("values"), F.approx_count_distinct(F.bitmap_bucket_number(c)).alias("buckets")).alias(f"c{i}")
+        for i, c in enumerate(F.col(f"`{c}`").cast("bigint") for c in columns)
+    ]
+    found = df.agg(*sketches).first()
+    return [c for c, f in zip(columns, found, strict=True) if f["values"] >= VALUES_PER_BITMAP * f["buckets"] > 0]
+
+
+def bitmap_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact distinct counts of whole-number columns: ``(column_name, distinct_count)``.
+
+    Each task marks the values it sees in one bitmap of 4 KB for each 32,768
+    neighbouring numbers, so only bitmaps are shuffled, never values. A column
+    without a value has count 0.
+    """
+    entries = []
+    for c in columns:
+        value = F.col(f"`{c}`").cast("bigint")
+        entries.append(F.struct(F.lit(c).alias("column_name"), F.bitmap_bucket_number(value).alias("bucket"), F.bitmap_bit_position(value).alias("bit")))
+    marks = df.select(F.inline(F.array(*entries))).groupBy("column_name", "bucket").agg(
+        F.bitmap_count(F.bitmap_construct_agg("bit")).alias("marked")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    counts = marks.filter("bucket IS NOT NULL").groupBy("column_name").agg(F.sum("marked").alias("distinct_count"))
+    return names.join(counts, "column_name", "left").select("column_name", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"))
+
+
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Distinct non-null values per column: ``(column_name, distinct_count)``.
 
-    Floating-point NaN counts as missing and -0.0 equals 0.0. The exact
-    version is one aggregate with a distinct count per column (Catalyst
-    expands each row once per column). ``approximate=True`` unpivots the
+    Floating-point NaN counts as missing and -0.0 equals 0.0. The exact version
+    marks the values of densely filled whole-number columns in bitmaps
+    (:func:`bitmap_cardinality`) and counts the others with one aggregate, which
+    expands each row once per column. ``approximate=True`` unpivots the
     table and keeps one HyperLogLog++ sketch (relative standard deviation
     ``rsd``) per column and task, grouped by column name, so the state per
     group stays small however wide the table is.
@@ -72,8 +109,11 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None, appr
         found = {r["column_name"]: r["distinct_count"] for r in sketches.collect()}
         rows = [(c, int(found.get(c, 0))) for c in columns]
         return df.sparkSession.createDataFrame(rows, "column_name string, distinct_count bigint")
-    aggs = [F.count_distinct(_nan_as_null(df, c)).alias(c) for c in columns]
-    return _unpivot(df.agg(*aggs), columns, "distinct_count")
+    dense = dense_columns(df, [c for c in columns if isinstance(df.schema[c].dataType, WHOLE_NUMBERS)])
+    others = [c for c in columns if c not in dense]
+    aggs = [F.count_distinct(_nan_as_null(df, c)).alias(c) for c in others]
+    counts = [_unpivot(df.agg(*aggs), others, "distinct_count")] if others else []
+    return reduce(DataFrame.unionByName, counts + ([bitmap_cardinality(df, dense)] if dense else []))
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:

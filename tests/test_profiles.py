@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from reelhouse.operators import profile
 from reelhouse.operators.profile import value_at
 from reelhouse.plans import models, profiling
 from reelhouse.plans.inputs import StagedInputs
@@ -59,3 +60,13 @@ def test_value_at_counts_ranges(spark, position):
     got = [tuple(r) for near in (0, 10_000) for r in value_at(df, order, "b", position, near).collect()]
     key = lambda r: (r[0] is not None, -(r[0] or 0), r[1] is None, r[1] or "", r[2])
     assert got == [(r[1],) for r in sorted(rows, key=key)[position : position + 1]] * 2
+
+
+def test_cardinality_by_bitmaps_equals_distinct_values(spark):
+    numbers = [None, 0, -1, 1, 32768, 32769, -32768, -32769, 2**62, -(2**62), 5, 5, *range(2000)]
+    rows = [(n, None if n is None else n % 1000, None) for n in numbers]
+    df = spark.createDataFrame(rows, "spread bigint, dense int, nothing int")
+    want = {"spread": len(set(numbers)) - 1, "dense": 1000, "nothing": 0}
+    assert {r[0]: r[1] for r in profile.bitmap_cardinality(df, df.columns).collect()} == want
+    assert profile.dense_columns(df, df.columns) == ["dense"]
+    assert {r[0]: r[1] for r in profile.column_cardinality(df).collect()} == want
