@@ -2,7 +2,7 @@
 
 They find movies entered under several ids and repair them, compare the two ways of reading
 genre lists, publish one wide row per movie, and measure what goes with a
-movie's success.
+movie's success, competition at its release included.
 
 Scale notes. Metadata is small next to the ratings, which are aggregated per
 movie before they meet it.
@@ -172,6 +172,45 @@ def movie_success_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     return success_factors(s.movies, s.named_bridge(), s.metadata_raw)
 
 
+def opening_rivals(movies: DataFrame, bridge: DataFrame, days: int = 14) -> DataFrame:
+    """Rivals of each movie: other movies released within ``days`` that share a genre with it.
+
+    Returns ``(movie_id, rival_count, rival_budget)`` for movies with a release date and
+    a genre. Movies of one day with the same genres are counted together first, and
+    days are compared by those sets of genres, so no pair of movies is ever made.
+    """
+    genres = bridge.groupBy("movie_id").agg(F.array_sort(F.collect_set("genre_id")).alias("genres"))
+    placed = movies.join(genres, "movie_id").filter("release_date IS NOT NULL")
+    budget = F.coalesce("budget", F.lit(0))
+    openings = placed.groupBy("release_date", "genres").agg(F.count(F.lit(1)).alias("count"), F.sum(budget).alias("budget"))
+    near = openings.select(
+        F.explode(F.sequence(F.date_sub("release_date", days), F.date_add("release_date", days))).alias("release_date"),
+        F.col("genres").alias("theirs"), "count", "budget",
+    )
+    rivals = (
+        openings.select("release_date", "genres")
+        .join(near, "release_date")
+        .filter(F.arrays_overlap("genres", "theirs"))
+        .groupBy("release_date", "genres")
+        .agg(F.sum("count").alias("count"), F.sum("budget").alias("total"))
+    )
+    return placed.join(rivals, ["release_date", "genres"]).select(
+        "movie_id", (F.col("count") - 1).alias("rival_count"), (F.col("total") - budget).alias("rival_budget")
+    )
+
+
+def release_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many similar movies opened around each movie that has a budget and revenue, and what it earned on its budget."""
+    s = StagedInputs(spark, source_dir)
+    earning = s.movies.filter("budget > 0 AND revenue > 0")
+    return earning.join(opening_rivals(s.movies, s.bridge), "movie_id", "left").select(
+        "movie_id",
+        F.coalesce("rival_count", F.lit(0)).alias("rival_count"),
+        F.coalesce("rival_budget", F.lit(0)).alias("rival_budget"),
+        (F.col("revenue") / F.col("budget")).alias("revenue_to_budget"),
+    )
+
+
 # --------------------------------------------------------------------------- the same rules in SQL
 
 DUPLICATE_MOVIE_IDS_SQL = r"""
@@ -204,3 +243,13 @@ SELECT m.movie_id, m.title, m.release_date, coalesce(n.genres, []) AS genres, m.
 FROM movies m CROSS JOIN base
 LEFT JOIN cpi c ON c.date_cd = CAST(date_trunc('month', m.release_date) AS DATE)
 LEFT JOIN named n ON n.movie_id = m.movie_id LEFT JOIN stats s ON s.movie_id = m.movie_id"""
+
+RELEASE_COMPETITION_SQL = f"""
+WITH {staging.movies_ctes()}, {staging.genre_ctes()},
+rivals AS (SELECT DISTINCT a.movie_id, r.movie_id AS rival, r.budget
+           FROM movies a JOIN bridge ga ON ga.movie_id = a.movie_id JOIN bridge gr ON gr.genre_id = ga.genre_id
+           JOIN movies r ON r.movie_id = gr.movie_id AND r.movie_id <> a.movie_id AND abs(r.release_date - a.release_date) <= 14
+           WHERE a.budget > 0 AND a.revenue > 0)
+SELECT m.movie_id, count(rival) AS rival_count, CAST(coalesce(sum(r.budget), 0) AS BIGINT) AS rival_budget,
+       any_value(m.revenue / m.budget) AS revenue_to_budget
+FROM movies m LEFT JOIN rivals r USING (movie_id) WHERE m.budget > 0 AND m.revenue > 0 GROUP BY 1"""
