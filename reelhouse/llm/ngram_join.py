@@ -248,9 +248,10 @@ def keep_one_of_each(documents: DataFrame, similarity: float = 0.8, recall: floa
     All columns are kept. Of rows with equal id and text one stays.
     """
     _, classes = _classes(documents, similarity, recall)
-    chosen = classes.select(F.col("first.key").alias("_key")).distinct()
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text")).join(chosen, "_key")
-    return keyed.dropDuplicates(["_key"]).select(*documents.columns)
+    key = "_key" + "_" * max(map(len, documents.columns))  # longer than any column's own name
+    chosen = classes.select(F.col("first.key").alias(key)).distinct()
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(chosen, key)
+    return keyed.dropDuplicates([key]).select(*documents.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
