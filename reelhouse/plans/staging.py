@@ -71,11 +71,18 @@ def ratings_fact(ratings: DataFrame, check_ids: bool = True) -> DataFrame:
 
 
 def ratings_fact_with_time(ratings: DataFrame) -> DataFrame:
-    """Like :func:`ratings_fact` but also returns the chosen row's ``timestamp``."""
-    enforce_not_null(ratings, ["userId", "movieId"], "ratings")
+    """Like :func:`ratings_fact` but also returns the chosen row's ``timestamp``.
+
+    Reports read it, so null ids stop the job that meets them instead of being
+    searched for in a scan of their own.
+    """
+
+    def required(c: str):
+        return F.coalesce(c, F.raise_error(F.lit(f"ratings: {c} is null")).cast("int"))
+
     latest = F.max(F.struct(F.col("timestamp"), F.col("rating"))).alias("_latest")
     return (
-        ratings.groupBy(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"))
+        ratings.groupBy(required("userId").alias("user_id"), required("movieId").alias("movie_id"))
         .agg(latest)
         .select("user_id", "movie_id", F.col("_latest.rating").alias("rating"), F.col("_latest.timestamp").alias("timestamp"))
     )

@@ -80,3 +80,12 @@ def test_movie_load_rejects_long_title(spark):
     df = spark.createDataFrame([tuple(values[n] for n in METADATA_NAMES)], ", ".join(f"{n} string" for n in METADATA_NAMES))
     with pytest.raises(ConstraintViolation, match="title"):
         staging.movie_dimension(df)
+
+
+def test_reports_stop_at_a_null_id(spark):
+    from reelhouse.plans.staging import kept_ratings, ratings_fact_with_time
+
+    rows = spark.createDataFrame([(1, 2, 3.0, 4), (None, 2, 3.0, 4)], "userId int, movieId int, rating double, timestamp long")
+    assert ratings_fact_with_time(rows.filter("userId = 1")).collect() == [(1, 2, 3.0, 4)]
+    with pytest.raises(Exception, match="userId is null"):
+        kept_ratings(ratings_fact_with_time(rows)).groupBy("movie_id").count().collect()
