@@ -22,6 +22,27 @@ def test_earlier_totals_leave_out_the_same_time(spark):
     }
 
 
+def test_histories_shuffle_the_events_of_a_user_once(spark):
+    rows = [(u, m, (u * 7 + m * 3) % 11, 1.0 + (u + m) % 4) for u in range(6) for m in range(8) if (u + m) % 3]
+    genres = {m: {m % 2, 5 + m % 3} for m in range(6)}
+    events = spark.createDataFrame(rows, "user_id int, movie_id int, timestamp long, rating double")
+    bridge = spark.createDataFrame([(m, g) for m, gs in genres.items() for g in gs], "movie_id int, genre_id int")
+    out = audience.rating_history(events, bridge)
+    got = {(r.user_id, r.movie_id): (r.user_count, r.user_mean, r.movie_count, r.movie_mean, r.genre_mean) for r in out.collect()}
+
+    def known(values):
+        return len(values), pytest.approx(np.mean(values)) if values else None
+
+    for u, m, t, _ in rows:
+        own = [(n, r) for v, n, s, r in rows if v == u and s < t]
+        shared = [r for n, r in own for _ in genres.get(n, set()) & genres.get(m, set())]
+        want = (*known([r for _, r in own]), *known([r for _, n, s, r in rows if n == m and s < t]), known(shared)[1])
+        assert got[u, m] == want
+    assert len(got) == len(rows)
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("hashpartitioning(user_id") == 1
+
+
 def test_scores_solve_the_normal_equations(spark):
     path = sf_dir("sf0.001")
     kept = StagedInputs(spark, path).kept.toPandas()
