@@ -7,6 +7,7 @@ from conftest import sf_dir
 from oracle import canon
 from reelhouse.operators.constraints import ConstraintViolation
 from reelhouse.plans import warehouse as W
+from reelhouse.plans.staging import ratings_fact
 
 
 def _state(wh):
@@ -232,3 +233,18 @@ def test_restore_brings_back_rows_and_ids(spark, inputs):
     assert _state(wh) == before
     _merge(wh, [(10**9, 7, 4.0)])
     assert _rows(wh)[10**9, 7] == (top + 1, "4.0")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_first_load_shuffles_the_exported_ratings_once(spark):
+    rows = [(2, 5, 3.0, 10), (1, 9, 4.0, 11), (2, 5, 1.0, 12), (1, 3, None, 13)]
+    exported = spark.createDataFrame(rows, "userId int, movieId int, rating double, timestamp long")
+    fact = ratings_fact(exported)
+    assert _plan(fact.orderBy("user_id", "movie_id")).count("Exchange") == 1
+    wh = W.open_scratch_warehouse(spark, "first-load")
+    merged = wh.merge_table("ratings", fact, wh.latest_commit())
+    assert "Join" not in _plan(merged)
+    assert sorted(map(tuple, merged.collect())) == [(1, 1, 3, None), (2, 1, 9, 4.0), (3, 2, 5, 1.0)]
