@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import literal_records, parse_integer
+from reelhouse.operators.constraints import enforce_not_null
 from reelhouse.operators.dedupe import keep_min_per_key
 from reelhouse.operators.graph import connected_components
+from reelhouse.operators.joins import join_dimension
 from reelhouse.plans import staging
 from reelhouse.plans.analytics import inflation_report
 from reelhouse.plans.inputs import StagedInputs
@@ -60,7 +62,23 @@ def duplicate_movie_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def _under_canonical_ids(rows: DataFrame, canonical: DataFrame, column: str) -> DataFrame:
     """``rows`` with the duplicate movie ids of ``column`` replaced."""
     ids = canonical.select(F.col("movie_id").alias(column), "canonical_id")
-    return rows.join(ids, column, "left").withColumn(column, F.coalesce("canonical_id", column)).select(*rows.columns)
+    return join_dimension(rows, ids, column, "left").withColumn(column, F.coalesce("canonical_id", column)).select(*rows.columns)
+
+
+def _one_rating_per_pair(fact: DataFrame, ratings: DataFrame, buckets: int) -> DataFrame:
+    """The pairs of ``fact`` with their lowest id and their latest rating in the exports.
+
+    Ids and ratings meet in one shuffle, which also deals the pairs to the buckets they are stored in.
+    """
+    spec = TABLES_BY_NAME["ratings"]
+    enforce_not_null(ratings, ["userId", "movieId"], "ratings")
+    given = ratings.select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), F.struct("timestamp", "rating").alias("_latest")
+    )
+    rows = fact.select(*spec.key, spec.surrogate).unionByName(given, allowMissingColumns=True).repartition(buckets, *spec.key)
+    pairs = rows.groupBy(*spec.key).agg(F.min(spec.surrogate).alias(spec.surrogate), F.max("_latest").alias("_latest"))
+    both = pairs.filter(F.col(spec.surrogate).isNotNull() & F.col("_latest").isNotNull())
+    return both.withColumn("rating", F.col("_latest.rating")).select(*spec.columns)
 
 
 def repair_duplicate_movies(warehouse: Warehouse, ratings: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -71,14 +89,14 @@ def repair_duplicate_movies(warehouse: Warehouse, ratings: DataFrame, metadata:
     two ids the later counts. Such a pair keeps its lowest id. Repairing again
     changes nothing. Returns the repaired fact.
     """
-    spark, spec = warehouse.spark, TABLES_BY_NAME["ratings"]
-    checkpoint_root(spark)
+    checkpoint_root(warehouse.spark)
     canonical, base = canonical_ids(metadata).checkpoint(), warehouse.latest_commit()
     table = lambda name: _under_canonical_ids(warehouse.table(name, base), canonical, "movie_id")
-    latest = staging.ratings_fact(_under_canonical_ids(ratings, canonical, "movieId"))
-    issued = table("ratings").groupBy(*spec.key).agg(F.min(spec.surrogate).alias(spec.surrogate))
+    repaired_fact = _one_rating_per_pair(
+        table("ratings"), _under_canonical_ids(ratings, canonical, "movieId"), warehouse.fact_buckets
+    )
     repaired = {
-        "ratings": issued.join(latest, list(spec.key)).select(*spec.columns),
+        "ratings": repaired_fact,
         "movies": keep_min_per_key(table("movies"), ["movie_id"], staging.movie_survivor_order()).select(*staging.MOVIE_COLUMNS),
         "movie_genre": table("movie_genre").distinct(),
     }

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.plans import catalogue
 from reelhouse.plans.catalogue import canonical_ids, literal_bridge, repair_duplicate_movies, success_factors
 from reelhouse.plans.staging import date_dimension, movie_dimension, movie_genre_bridge, ratings_fact
 from reelhouse.plans.warehouse import merge_published
@@ -87,3 +88,18 @@ def test_repair_joins_what_stood_under_several_ids(spark):
         assert {tuple(r) for r in repair_duplicate_movies(warehouse, ratings, movies).collect()} == want
         assert {(r.movie_id, r.title) for r in warehouse.table("movies").collect()} == {(3, "seen by more"), (4, "text")}
         assert [tuple(r) for r in warehouse.table("movie_genre").collect()] == [(3, 10)]
+
+
+def test_repair_moves_ratings_once(spark, tmp_path):
+    spark.createDataFrame([(7, 1), (8, 1)], "movie_id int, canonical_id int").write.parquet(f"{tmp_path}/ids")
+    canonical = spark.read.parquet(f"{tmp_path}/ids").checkpoint()
+    exported = spark.createDataFrame(
+        [(1, 7, 2.0, 10), (1, 8, 4.0, 20), (1, 1, None, 5), (2, 9, 3.0, 1), (3, 9, 1.0, 1)],
+        "userId int, movieId int, rating double, timestamp long",
+    )
+    fact = spark.createDataFrame([(5, 1, 1), (4, 1, 1), (9, 2, 9)], "user_movie_id long, user_id int, movie_id int")
+    moved = catalogue._under_canonical_ids(exported, canonical, "movieId")
+    repaired = catalogue._one_rating_per_pair(fact, moved, 4)
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, repaired.collect())) == [(4, 1, 1, 4.0), (9, 2, 9, 3.0)]
