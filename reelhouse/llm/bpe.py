@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -266,12 +267,15 @@ class Codec:
         ids = self.tokens[np.repeat(firsts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, np.diff(np.append(0, ends)[np.searchsorted(starts, part.offsets)])
 
+    def encode_slices(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Token ids of every text, a slice of texts at a time, so that memory does not grow with their number."""
+        for part in slices(texts, SLICE_BYTES // 2):
+            ids, sizes = self._encode_slice(part)
+            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(ids))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of every text."""
-        parts = [self._encode_slice(part) for part in slices(texts, 2 * SLICE_BYTES)]
-        sizes = np.concatenate([np.zeros(1, np.int64), *(sizes for _, sizes in parts)])
-        ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.array(ids))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *self.encode_slices(texts)])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of every list of ids; bytes that are no UTF-8 become the replacement character."""
@@ -300,8 +304,9 @@ def read_definition(path: str) -> str:
 def encode(text: Column | str, definition: str) -> Column:
     """Token ids of each text."""
 
-    def encoded(texts: pa.Array) -> pa.Array:
-        return _codec(definition).encode(texts)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _codec(definition).encode_slices(texts)
 
     return F.arrow_udf(encoded, "array<int>")(text)
 
@@ -318,9 +323,10 @@ def decode(ids: Column | str, definition: str) -> Column:
 def round_trip(text: Column | str, definition: str) -> Column:
     """``struct<ids, text>``: each text's token ids and what they decode to, in one pass."""
 
-    def both(texts: pa.Array) -> pa.Array:
-        ids = _codec(definition).encode(texts)
-        return pa.StructArray.from_arrays([ids, _codec(definition).decode(ids)], ["ids", "text"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids in _codec(definition).encode_slices(texts):
+                yield pa.StructArray.from_arrays([ids, _codec(definition).decode(ids)], ["ids", "text"])
 
     return F.arrow_udf(both, ROUND_TRIP)(text)
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelhouse.llm.bpe import Codec, decode, encode, read_definition, tokenizer_file
-from texts import COLUMNS, rows
+from texts import COLUMNS, prose, rows
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,13 @@ def test_same_ids_as_the_library(codec, library, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_ids_leave_in_slices(codec):
+    texts = pa.array([prose(i, 2_000) for i in range(200)], pa.string())
+    parts = list(codec.encode_slices(texts))
+    assert max(codec.decode(part).nbytes for part in parts) < texts.nbytes / 3
+    assert codec.decode(pa.concat_arrays(parts)).equals(texts)
+
+
 def test_columns_round_trip(spark):
     definition = read_definition(tokenizer_file())
     docs = spark.createDataFrame(rows(), COLUMNS).select("text", encode("text", definition).alias("ids"))
