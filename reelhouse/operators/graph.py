@@ -11,6 +11,10 @@ node with very many edges.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +56,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = total
 
 
+def _smallest_linked(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and for each the smallest node that these edges link it to."""
+    nodes, at = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = at[: len(src)], at[len(src) :]
+    root = np.arange(len(nodes))
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return nodes, nodes[root]
+
+
+def thinned(edges: DataFrame, edges_per_group: int = 1_000_000) -> DataFrame:
+    """Fewer edges (``src``, ``dst``: long, not null) with the same nodes and components.
+
+    Groups of edges with common sources are replaced by one edge from each of
+    their nodes to the smallest node it is linked to. A node with very many edges
+    keeps at most one for each group, or as many as a group has nodes.
+    """
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= edges_per_group:
+                yield smallest(held)
+                held, rows = [], 0
+        if held:
+            yield smallest(held)
+
+    def smallest(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [np.concatenate([batch[name].to_numpy() for batch in held]) for name in ("src", "dst")]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in _smallest_linked(*ends)], ["src", "dst"])
+
+    return edges.repartition("src").mapInArrow(linked, "src long, dst long")
+
+
 def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every user and movie of ``edges`` (``user_id``, ``movie_id``).
 
@@ -59,9 +105,8 @@ def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     the smallest user id of the node's component.
     """
     # Users take even and movies odd numbers of one id space.
-    labels = connected_components(
-        edges.select((2 * F.col("user_id").cast("long")).alias("src"), (2 * F.col("movie_id").cast("long") + 1).alias("dst"))
-    )
+    numbered = edges.select((2 * F.col("user_id").cast("long")).alias("src"), (2 * F.col("movie_id").cast("long") + 1).alias("dst"))
+    labels = connected_components(thinned(numbered.dropna()))
     is_user = F.pmod("node", F.lit(2)) == 0
     users = labels.filter(is_user).select("component", F.expr("node div 2").alias("user_id"))
     smallest = users.groupBy("component").agg(F.min("user_id").alias("user"))

@@ -4,7 +4,7 @@
 import pandas as pd
 
 from conftest import sf_dir
-from reelhouse.operators.graph import component_sizes, connected_components
+from reelhouse.operators.graph import component_sizes, connected_components, thinned
 from reelhouse.plans import analytics as A
 from reelhouse.plans.inputs import StagedInputs
 
@@ -54,3 +54,11 @@ def test_long_chain_is_one_component(spark):
     edges = [(i * 7919 % 601, (i + 1) * 7919 % 601) for i in range(600)]
     df = spark.createDataFrame(edges, "src long, dst long")
     assert {r.component for r in connected_components(df).collect()} == {0}
+
+
+def test_a_node_with_very_many_edges_is_thinned_out(spark):
+    # Made-up edges: every source is linked to node 1, and to one of 25 others.
+    edges = spark.range(2, 40_002, 2).selectExpr("id AS src", "explode(array(1, 100001 + id % 50)) AS dst")
+    few = thinned(edges.selectExpr("src", "CAST(dst AS long) AS dst"), edges_per_group=10_000).localCheckpoint()
+    assert few.count() < 0.6 * edges.count()
+    assert connected_components(few).filter("component = 1").count() == 20_026
